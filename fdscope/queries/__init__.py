@@ -1,0 +1 @@
+"""queries."""
