@@ -1 +1,9 @@
-"""functions."""
+"""Column expressions: text kinds, casts, parsers and formatting."""
+
+from .text import (DECIMAL_TYPE, NUMBER_PATTERN, TIME_PATTERN, double_text, is_number_text,
+                   is_time_text, text_to_bigint, text_to_decimal, text_to_double,
+                   text_to_timestamp, three_decimals, trimmed)
+
+__all__ = ["DECIMAL_TYPE", "NUMBER_PATTERN", "TIME_PATTERN", "double_text", "is_number_text",
+           "is_time_text", "text_to_bigint", "text_to_decimal", "text_to_double",
+           "text_to_timestamp", "three_decimals", "trimmed"]

@@ -89,6 +89,10 @@ class Criterion:
     def custom_aggregate(self, n: Column, value_is_null: Column) -> Column | None:
         return None
 
+    def frequency_checks(self, top: Column, total: Column) -> dict[str, Column]:
+        """Extra named group tests; the plan reports how many groups fail each."""
+        return {}
+
     # table-level verdict from the reduced statistics of one candidate
     def holds(self, stats: Mapping[str, object]) -> bool:
         return stats["failing"] == 0

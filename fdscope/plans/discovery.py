@@ -77,7 +77,7 @@ def evaluate_candidates(prep: Prepared, candidates: Sequence[Candidate], criteri
     """
     routed: dict[str, list[Candidate]] = {}
     for cand in candidates:
-        p = plan or criterion.plan_for(prep.dtypes[cand[1]])
+        p = plan or criterion.plan_for(prep.rhs_dtype(cand[1]))
         routed.setdefault(p, []).append(cand)
     out: dict[Candidate, dict] = {}
     for p, cands in routed.items():
@@ -115,7 +115,7 @@ def discover(df: DataFrame, criterion: Criterion | None = None, columns: Sequenc
              known: Iterable[tuple[Iterable[str], str]] | None = None,
              rhs_columns: Sequence[str] | None = None, state_dir: str | None = None,
              sets_per_batch: int = evidence.DEFAULT_SETS_PER_BATCH,
-             persist: bool = True) -> DataFrame:
+             persist: bool = True, rhs_values: dict | None = None) -> DataFrame:
     """Find the dependencies ``X -> A`` of ``df`` that satisfy ``criterion``.
 
     ``X`` has ``min_lhs`` to ``max_lhs`` of ``columns`` and ``A`` is one column
@@ -124,6 +124,8 @@ def discover(df: DataFrame, criterion: Criterion | None = None, columns: Sequenc
     proper subset are tested and returned; otherwise every holding candidate is
     returned.  ``known`` dependencies are trusted without testing: candidates
     whose ``X`` contains a known left-hand side for the same ``A`` are skipped.
+    ``rhs_values`` maps a column to the expression tested when it is the
+    right-hand side (parsed text, for instance); grouping uses the column itself.
 
     With ``state_dir`` each finished level is written there; a rerun reads the
     finished levels back and resumes at the first unfinished one.
@@ -135,6 +137,9 @@ def discover(df: DataFrame, criterion: Criterion | None = None, columns: Sequenc
     spark = df.sparkSession
     index = {c: i for i, c in enumerate(columns)}
     dtypes = {f.name: f.dataType for f in df.schema.fields}
+    if rhs_values:
+        typed = df.select([e.alias(c) for c, e in rhs_values.items()]).schema
+        dtypes.update({f.name: f.dataType for f in typed.fields})
     rhs_pool = columns if rhs_columns is None else list(rhs_columns)
     allowed = [index[c] for c in rhs_pool if c in index and criterion.rhs_allowed(dtypes[c])]
 
@@ -152,7 +157,7 @@ def discover(df: DataFrame, criterion: Criterion | None = None, columns: Sequenc
             cands = [c for k in range(min_lhs, max_lhs + 1)
                      for c in _level_candidates(len(columns), k, allowed, held)]
             if cands:
-                prep = prepare(df, columns, persist=persist)
+                prep = prepare(df, columns, persist=persist, rhs_values=rhs_values)
                 verdicts = evaluate_candidates(prep, cands, criterion, counts_cache=counts_cache,
                                                sets_per_batch=sets_per_batch)
                 found = [c for c in cands if verdicts[c]["holds"]]
@@ -167,7 +172,8 @@ def discover(df: DataFrame, criterion: Criterion | None = None, columns: Sequenc
                     level_found = []
                     if cands:
                         if prep is None:
-                            prep = prepare(df, columns, persist=persist)
+                            prep = prepare(df, columns, persist=persist,
+                                           rhs_values=rhs_values)
                         verdicts = evaluate_candidates(prep, cands, criterion,
                                                        counts_cache=counts_cache,
                                                        sets_per_batch=sets_per_batch)

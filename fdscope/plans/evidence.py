@@ -41,20 +41,38 @@ class Prepared:
     df: DataFrame
     names: list[str]
     dtypes: list[T.DataType]
+    rhs_dtypes: dict[int, T.DataType] = None
+    by: list[str] = None
+
+    @property
+    def by_cols(self) -> list[str]:
+        """Aliases of the columns every grouping also splits by (such as a file)."""
+        return [f"b{j}" for j in range(len(self.by or []))]
 
     def col(self, i: int) -> str:
         return f"c{i}"
 
+    def rhs_col(self, i: int) -> str:
+        """Column holding the values tested when column ``i`` is the right-hand side."""
+        return f"v{i}" if self.rhs_dtypes and i in self.rhs_dtypes else f"c{i}"
+
+    def rhs_dtype(self, i: int) -> T.DataType:
+        return (self.rhs_dtypes or {}).get(i, self.dtypes[i])
+
     def unpersist(self) -> None:
         self.df.unpersist()
 
 
-def prepare(df: DataFrame, columns: Sequence[str] | None = None, persist: bool = True) -> Prepared:
+def prepare(df: DataFrame, columns: Sequence[str] | None = None, persist: bool = True,
+            rhs_values: dict | None = None, by: Sequence[str] = ()) -> Prepared:
     """Project ``df`` to ``columns`` (default: all) under names ``c0..``.
 
     Aliasing keeps dots, spaces and clashes with helper names harmless.  With
     ``persist`` the projection is kept (memory, spilling to disk) for the
     levels of one search; lost blocks are recomputed from the scan.
+    ``rhs_values`` maps a column name to the expression tested when that column
+    is the right-hand side (such as parsed text), while grouping keeps the raw
+    column.  ``by`` columns split every grouping, so statistics come per value of them.
     """
     columns = list(df.columns if columns is None else columns)
     fields = {f.name: f for f in df.schema.fields}
@@ -67,10 +85,17 @@ def prepare(df: DataFrame, columns: Sequence[str] | None = None, persist: bool =
         dt = fields[c].dataType
         if isinstance(dt, (T.MapType, T.VariantType)):
             raise ValueError(f"column {c!r} of type {dt.simpleString()} cannot be grouped")
-    projected = df.select([F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns)])
+    rhs_values = rhs_values or {}
+    exprs = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns)]
+    exprs += [rhs_values[c].alias(f"v{i}") for i, c in enumerate(columns) if c in rhs_values]
+    exprs += [F.col(f"`{c}`").alias(f"b{j}") for j, c in enumerate(by)]
+    projected = df.select(exprs)
     if persist:
         projected = projected.persist(StorageLevel.MEMORY_AND_DISK)
-    return Prepared(projected, columns, [fields[c].dataType for c in columns])
+    types = {f.name: f.dataType for f in projected.schema.fields}
+    rhs_dtypes = {i: types[f"v{i}"] for i, c in enumerate(columns) if c in rhs_values}
+    return Prepared(projected, columns, [fields[c].dataType for c in columns], rhs_dtypes,
+                    list(by))
 
 
 def _batches(items: list, size: int) -> Iterable[list]:
@@ -79,7 +104,10 @@ def _batches(items: list, size: int) -> Iterable[list]:
 
 
 def _grouping_sets(prep: Prepared, sets: Sequence[tuple[int, ...]]):
-    """GROUPING SETS over ``sets``; returns the grouped data and a gid -> set map."""
+    """GROUPING SETS over ``sets`` (each also split by the ``by`` columns).
+
+    Returns the grouped data, the columns used and a set -> ``grouping_id()`` map.
+    """
     used = sorted({i for s in sets for i in s})
     width = len(used)
     gid_of = {}
@@ -89,8 +117,9 @@ def _grouping_sets(prep: Prepared, sets: Sequence[tuple[int, ...]]):
             if i not in s:
                 bits |= 1 << (width - 1 - pos)
         gid_of[s] = bits
-    grouped = prep.df.groupingSets([[prep.col(i) for i in s] for s in sets],
-                                   *[prep.col(i) for i in used])
+    by = prep.by_cols
+    grouped = prep.df.groupingSets([by + [prep.col(i) for i in s] for s in sets],
+                                   *by, *[prep.col(i) for i in used])
     return grouped, used, gid_of
 
 
@@ -101,25 +130,29 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 # --------------------------------------------------------------------------- count plan
 
 def group_counts(prep: Prepared, sets: Sequence[tuple[int, ...]],
-                 sets_per_batch: int = DEFAULT_SETS_PER_BATCH) -> dict[tuple[int, ...], int]:
+                 sets_per_batch: int = DEFAULT_SETS_PER_BATCH) -> dict:
     """Number of distinct value combinations of every column set in ``sets``.
 
     NULL is a value and NaN equals NaN (Spark normalises floating keys).
-    Sets absent from the result (empty input) have zero groups.
+    Sets absent from the result (empty input) have zero groups.  With ``by``
+    columns the keys are ``(set, by values)`` and only present values appear.
     """
     sets = sorted(set(sets), key=lambda s: (len(s), s))
     if not sets:
         return {}
     frames, lookup = [], {}
+    by = prep.by_cols
     for b, batch in enumerate(_batches(sets, sets_per_batch)):
         grouped, _, gid_of = _grouping_sets(prep, batch)
         per_group = grouped.agg(F.grouping_id().alias("gid"))
-        frames.append(per_group.groupBy("gid").count().withColumn("batch", F.lit(b)))
+        frames.append(per_group.groupBy("gid", *by).count().withColumn("batch", F.lit(b)))
         for s, g in gid_of.items():
             lookup[(b, g)] = s
-    counts = {s: 0 for s in sets}
+    counts = {} if by else {s: 0 for s in sets}
     for row in _union_all(frames).collect():
-        counts[lookup[(row["batch"], row["gid"])]] = row["count"]
+        s = lookup[(row["batch"], row["gid"])]
+        key = (s, tuple(row[c] for c in by)) if by else s
+        counts[key] = row["count"]
     return counts
 
 
@@ -168,17 +201,18 @@ def extremes_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: Cr
         grouped, _, gid_of = _grouping_sets(prep, batch)
         aggs = [F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("rows")]
         for r in rhs_cols:
-            c = F.col(prep.col(r))
+            c = F.col(prep.rhs_col(r))
             aggs += [F.min(c).alias(f"lo{r}"), F.max(c).alias(f"hi{r}"),
                      F.count(c).alias(f"nn{r}")]
         per_group = grouped.agg(*aggs)
         reduced = [F.count(F.lit(1)).alias("groups")]
         for r in rhs_cols:
             lo, hi, nn = F.col(f"lo{r}"), F.col(f"hi{r}"), F.col(f"nn{r}")
-            ok = criterion.extremes_pass(lo, hi, nn, F.col("rows"), prep.dtypes[r], prep.names[r])
+            ok = criterion.extremes_pass(lo, hi, nn, F.col("rows"), prep.rhs_dtype(r),
+                                         prep.names[r])
             reduced.append(F.count_if(~ok).alias(f"fail{r}"))
             if with_metric:
-                m = criterion.extremes_metric(lo, hi, prep.dtypes[r], prep.names[r])
+                m = criterion.extremes_metric(lo, hi, prep.rhs_dtype(r), prep.names[r])
                 reduced.append(F.max(m).alias(f"metric{r}"))
         frames.append(per_group.groupBy("gid").agg(*reduced).withColumn("batch", F.lit(b)))
         for s, g in gid_of.items():
@@ -213,8 +247,11 @@ def frequency_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: C
        ``total = sum(n)``, the number of distinct values, and the criterion's
        group verdict.
     4. Group by candidate for the reduced statistics.
+
+    With ``by`` columns the result is keyed by ``(candidate, by values)``.
     """
     spark = prep.df.sparkSession
+    by = prep.by_cols
     uses: dict[tuple[int, ...], list[tuple[int, Candidate]]] = {}
     cand_list = list(dict.fromkeys(candidates))
     for cid, (lhs, rhs) in enumerate(cand_list):
@@ -233,29 +270,36 @@ def frequency_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: C
                 for i in used]
         is_null = reduce(lambda acc, i: acc.when(rhs == i, F.col(prep.col(i)).isNull()),
                          used[1:], F.when(rhs == used[0], F.col(prep.col(used[0])).isNull()))
-        fanned = fanned.select("cid", "n", is_null.alias("value_is_null"), *keys)
+        fanned = fanned.select("cid", *by, "n", is_null.alias("value_is_null"), *keys)
         custom = criterion.custom_aggregate(F.col("n"), F.col("value_is_null"))
         group_aggs = [F.max("n").alias("top"), F.sum("n").alias("total"),
                       F.count(F.lit(1)).alias("values"),
                       F.count_if(~F.col("value_is_null")).alias("non_null_values")]
         if custom is not None:
             group_aggs.append(custom.alias("custom"))
-        per_group = fanned.groupBy("cid", *[prep.col(i) for i in used]).agg(*group_aggs)
+        per_group = fanned.groupBy("cid", *by, *[prep.col(i) for i in used]).agg(*group_aggs)
         ok = criterion.frequency_pass(F.col("top"), F.col("total"), F.col("values"),
                                       F.col("non_null_values"),
                                       F.col("custom") if custom is not None else None)
-        frames.append(per_group.groupBy("cid").agg(
+        frames.append(per_group.groupBy("cid", *by).agg(
             F.count(F.lit(1)).alias("groups"),
             F.count_if(~ok).alias("failing"),
             F.sum("top").alias("sum_top"),
             F.sum("total").alias("total"),
             F.min(F.col("top") / F.col("total")).alias("min_share"),
             F.max("values").alias("max_values"),
+            *[F.count_if(~check).alias(name) for name, check in
+              criterion.frequency_checks(F.col("top"), F.col("total")).items()],
         ))
     stats = {}
     if frames:
         for row in _union_all(frames).collect():
-            stats[row["cid"]] = row.asDict()
+            if by:
+                stats[(cand_list[row["cid"]], tuple(row[c] for c in by))] = row.asDict()
+            else:
+                stats[row["cid"]] = row.asDict()
+    if by:
+        return stats
     out = {}
     for cid, cand in enumerate(cand_list):
         row = stats.get(cid)
