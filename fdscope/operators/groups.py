@@ -7,6 +7,7 @@ before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -19,14 +20,6 @@ def _cols(names: Sequence[str] | str) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def violating_groups(df: DataFrame, lhs: Sequence[str] | str, rhs: str) -> DataFrame:
     """Groups of ``lhs`` with more than one distinct non-NULL ``rhs`` value.
 
@@ -66,10 +59,12 @@ def conditional_distribution(df: DataFrame, lhs: Sequence[str] | str, rhs: str)
     """
     lhs = _cols(lhs)
     pairs = pair_frequencies(df, [*lhs, rhs])
-    totals = pairs.groupBy(*lhs).agg(F.sum("n").alias("_total"))
-    joined = pairs.join(totals, _null_safe_on(pairs, totals, lhs))
-    return joined.select(*[pairs[c] for c in lhs], pairs[rhs], pairs["n"],
-                         (pairs["n"] / totals["_total"]).alias("share"))
+    totals = pairs.groupBy(*lhs).agg(F.sum("n").alias("_total")) \
+        .select(*[F.col(c).alias(f"_t{i}") for i, c in enumerate(lhs)], "_total")
+    cond = reduce(lambda a, b: a & b,
+                  [F.col(c).eqNullSafe(F.col(f"_t{i}")) for i, c in enumerate(lhs)])
+    return pairs.join(totals, cond).select(*lhs, rhs, "n",
+                                           (F.col("n") / F.col("_total")).alias("share"))
 
 
 def group_ranges(df: DataFrame, lhs: Sequence[str] | str, rhs: str) -> DataFrame:

@@ -11,8 +11,22 @@ from pyspark.sql import types as T
 
 from ..plans import evidence
 
-#: relative standard deviation of HyperLogLog estimates (about 1%)
-SKETCH_RSD = 0.01
+#: log2 of HLL sketch buckets: 2^14 buckets give a relative standard error near 0.8%
+SKETCH_LG_K = 14
+
+
+def _combination_hash(columns: Sequence[str]):
+    """A 64-bit hash of a value combination in which NULL is a value of its own.
+
+    Spark's hash skips NULL inputs, so each column's NULL flag is hashed too;
+    otherwise (NULL, 1) and (1, NULL) would hash alike.
+    """
+    cols = [F.col(f"`{c}`") for c in columns]
+    return F.xxhash64(*[c.isNull() for c in cols], *cols)
+
+
+def _sketch_count(hashed) -> object:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_LG_K)).cast("double")
 
 
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -46,30 +60,31 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
               "constant boolean, unique boolean")
 
 
-def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None,
-                           rsd: float = SKETCH_RSD) -> DataFrame:
-    """HyperLogLog estimate of each column's distinct non-NULL values, in one pass."""
+def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Sketch estimate of each column's distinct non-NULL values, all columns in one pass.
+
+    Values are hashed to 64 bits (NaN hashes as one value) and fed to
+    DataSketches HLL sketches, which stay exact-sized for small cardinalities.
+    """
     columns = list(df.columns if columns is None else columns)
-    est = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"e{i}")
+    est = df.agg(*[_sketch_count(F.when(F.col(f"`{c}`").isNotNull(),
+                                        F.xxhash64(F.col(f"`{c}`")))).alias(f"e{i}")
                    for i, c in enumerate(columns)])
-    rows = F.array(*[F.struct(F.lit(c).alias("column"),
-                              F.col(f"e{i}").cast("double").alias("distinct_estimate"))
+    rows = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"e{i}").alias("distinct_estimate"))
                      for i, c in enumerate(columns)])
     return est.select(F.inline(rows))
 
 
-def approx_group_counts(df: DataFrame, columns: Sequence[str], max_size: int = 3,
-                        rsd: float = SKETCH_RSD) -> DataFrame:
-    """HyperLogLog estimate of the distinct combinations of every set of 1..``max_size`` columns.
+def approx_group_counts(df: DataFrame, columns: Sequence[str], max_size: int = 3) -> DataFrame:
+    """Sketch estimate of the distinct combinations of every set of 1..``max_size`` columns.
 
-    A combination is hashed as a struct, so NULL is a value; one pass with one
-    sketch per set sizes and orders a search before it runs.
+    NULL is a value.  One pass, one sketch per set: it sizes and orders a search
+    before it runs, with no shuffle beyond merging the sketches.
     """
     sets = [s for k in range(1, max_size + 1) for s in combinations(columns, k)]
-    est = df.agg(*[F.approx_count_distinct(F.struct(*[F.col(f"`{c}`") for c in s]), rsd)
-                   .alias(f"e{j}") for j, s in enumerate(sets)])
+    est = df.agg(*[_sketch_count(_combination_hash(s)).alias(f"e{j}") for j, s in enumerate(sets)])
     rows = F.array(*[F.struct(F.lit(",".join(sorted(s))).alias("lhs"),
-                              F.col(f"e{j}").cast("double").alias("groups_estimate"))
+                              F.col(f"e{j}").alias("groups_estimate"))
                      for j, s in enumerate(sets)])
     return est.select(F.inline(rows))
 

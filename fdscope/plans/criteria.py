@@ -63,7 +63,7 @@ class Criterion:
 
     kind: str = "custom"
     #: evidence plan used for a right-hand column of a given type
-    def plan_for(self, dtype: T.DataType) -> str:  # pragma: no cover - abstract
+    def plan_for(self, dtype: T.DataType, extremes_ready: bool = True) -> str:
         raise NotImplementedError
 
     def rhs_allowed(self, dtype: T.DataType) -> bool:
@@ -113,11 +113,10 @@ class Exact(Criterion):
         if self.nulls not in ("value", "ignore"):
             raise ValueError(f"nulls must be 'value' or 'ignore', not {self.nulls!r}")
 
-    def plan_for(self, dtype):
-        if self.nulls == "value":
-            return "count"
-        # min/max over text needs a sort-based aggregate; count values instead
-        return "frequency" if is_string(dtype) or not _orderable(dtype) else "extremes"
+    def plan_for(self, dtype, extremes_ready: bool = True):
+        # equal extremes decide exactness when min/max run in a hash aggregate
+        # (text is hashed one-to-one first); otherwise count values per group
+        return "extremes" if extremes_ready else "frequency"
 
     def frequency_pass(self, top, total, values, non_null_values, custom):
         if self.nulls == "value":
@@ -154,7 +153,7 @@ class Soft(Criterion):
         if self.scope not in ("group", "table"):
             raise ValueError(f"scope must be 'group' or 'table', not {self.scope!r}")
 
-    def plan_for(self, dtype):
+    def plan_for(self, dtype, extremes_ready=True):
         return "frequency"
 
     def frequency_pass(self, top, total, values, non_null_values, custom):
@@ -196,7 +195,7 @@ class Delta(Criterion):
     def rhs_allowed(self, dtype):
         return is_numeric(dtype) or is_time(dtype) or is_date(dtype)
 
-    def plan_for(self, dtype):
+    def plan_for(self, dtype, extremes_ready=True):
         return "extremes"
 
     def tolerance(self, rhs_name: str):
@@ -253,7 +252,7 @@ class Custom(Criterion):
         if self.test is None:
             raise ValueError("a custom criterion needs a test")
 
-    def plan_for(self, dtype):
+    def plan_for(self, dtype, extremes_ready=True):
         return "frequency"
 
     def custom_aggregate(self, n, value_is_null):

@@ -53,10 +53,23 @@ def check_parameters(df: DataFrame, columns: Sequence[str] | None, criterion: Cr
 
 
 def _level_candidates(n: int, size: int, allowed_rhs: Sequence[int],
-                      held: Mapping[int, list[frozenset]]) -> list[Candidate]:
+                      held: Mapping[int, list[frozenset]],
+                      splits_like: Mapping[int, list[frozenset]] | None = None) -> list[Candidate]:
+    """Candidates of one level, minus those a known result settles.
+
+    ``held[A]`` lists left-hand sides known to determine ``A``: any ``X``
+    containing one is not minimal for ``A``.  ``splits_like[B]`` lists sets
+    known to determine ``B`` exactly with NULL as a value; when ``X`` holds
+    ``B`` and such a set inside ``X - {B}``, then ``X`` and ``X - {B}`` group
+    the rows identically, every ``X -> A`` shares the verdict of
+    ``X - {B} -> A`` (tested, or settled, one level down) and ``X`` is skipped.
+    """
     out = []
     for lhs in combinations(range(n), size):
         lset = frozenset(lhs)
+        if splits_like and any(any(f <= lset - {b} for f in splits_like.get(b, ()))
+                               for b in lhs):
+            continue
         for rhs in allowed_rhs:
             if rhs in lset:
                 continue
@@ -77,7 +90,7 @@ def evaluate_candidates(prep: Prepared, candidates: Sequence[Candidate], criteri
     """
     routed: dict[str, list[Candidate]] = {}
     for cand in candidates:
-        p = plan or criterion.plan_for(prep.rhs_dtype(cand[1]))
+        p = plan or criterion.plan_for(prep.rhs_dtype(cand[1]), prep.extremes_ready(cand[1]))
         routed.setdefault(p, []).append(cand)
     out: dict[Candidate, dict] = {}
     for p, cands in routed.items():
@@ -150,6 +163,7 @@ def discover(df: DataFrame, criterion: Criterion | None = None, columns: Sequenc
             held.setdefault(index[rhs], []).append(lset)
 
     found: list[tuple[tuple[int, ...], int]] = []
+    partition_facts: dict[int, list[frozenset]] = {}
     prep: Prepared | None = None
     counts_cache: dict = {}
     try:
@@ -168,7 +182,7 @@ def discover(df: DataFrame, criterion: Criterion | None = None, columns: Sequenc
                     level_found = [(tuple(index[c] for c in r["lhs"].split(",")), index[r["rhs"]])
                                    for r in spark.read.parquet(level_dir).collect()]
                 else:
-                    cands = _level_candidates(len(columns), k, allowed, held)
+                    cands = _level_candidates(len(columns), k, allowed, held, partition_facts)
                     level_found = []
                     if cands:
                         if prep is None:
@@ -178,6 +192,9 @@ def discover(df: DataFrame, criterion: Criterion | None = None, columns: Sequenc
                                                        counts_cache=counts_cache,
                                                        sets_per_batch=sets_per_batch)
                         level_found = [c for c in cands if verdicts[c]["holds"]]
+                        for (lhs, rhs), v in verdicts.items():
+                            if v.get("exact_fail") == 0:
+                                partition_facts.setdefault(rhs, []).append(frozenset(lhs))
                     if level_dir:
                         _rows_frame(spark, columns, level_found, criterion.kind) \
                             .coalesce(1).write.mode("overwrite").parquet(level_dir)

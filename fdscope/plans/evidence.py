@@ -43,6 +43,8 @@ class Prepared:
     dtypes: list[T.DataType]
     rhs_dtypes: dict[int, T.DataType] = None
     by: list[str] = None
+    #: text columns whose 64-bit hash was checked to be one-to-one on this data
+    encoded: frozenset = frozenset()
 
     @property
     def by_cols(self) -> list[str]:
@@ -52,19 +54,42 @@ class Prepared:
     def col(self, i: int) -> str:
         return f"c{i}"
 
+    def overridden(self, i: int) -> bool:
+        return bool(self.rhs_dtypes) and i in self.rhs_dtypes
+
     def rhs_col(self, i: int) -> str:
         """Column holding the values tested when column ``i`` is the right-hand side."""
-        return f"v{i}" if self.rhs_dtypes and i in self.rhs_dtypes else f"c{i}"
+        if self.overridden(i):
+            return f"v{i}"
+        return f"h{i}" if i in self.encoded else f"c{i}"
 
     def rhs_dtype(self, i: int) -> T.DataType:
         return (self.rhs_dtypes or {}).get(i, self.dtypes[i])
 
+    def extremes_ready(self, i: int) -> bool:
+        """Whether min/max of the right-hand values run in a hash aggregate.
+
+        Text needs a sort-based aggregate; it qualifies once hashed one-to-one.
+        """
+        return (self.overridden(i) or i in self.encoded
+                or not isinstance(self.dtypes[i], (T.StringType, T.BinaryType, T.ArrayType,
+                                                   T.StructType, T.VarcharType, T.CharType)))
+
+    def partition_fact_ok(self, i: int) -> bool:
+        """Whether an equal-extremes test on column ``i`` is a test of equal raw values."""
+        return not self.overridden(i) and self.extremes_ready(i)
+
     def unpersist(self) -> None:
         self.df.unpersist()
 
 
+def _is_text(dtype: T.DataType) -> bool:
+    return isinstance(dtype, (T.StringType, T.VarcharType, T.CharType, T.BinaryType))
+
+
 def prepare(df: DataFrame, columns: Sequence[str] | None = None, persist: bool = True,
-            rhs_values: dict | None = None, by: Sequence[str] = ()) -> Prepared:
+            rhs_values: dict | None = None, by: Sequence[str] = (),
+            encode_text: bool = True) -> Prepared:
     """Project ``df`` to ``columns`` (default: all) under names ``c0..``.
 
     Aliasing keeps dots, spaces and clashes with helper names harmless.  With
@@ -73,6 +98,11 @@ def prepare(df: DataFrame, columns: Sequence[str] | None = None, persist: bool =
     ``rhs_values`` maps a column name to the expression tested when that column
     is the right-hand side (such as parsed text), while grouping keeps the raw
     column.  ``by`` columns split every grouping, so statistics come per value of them.
+
+    With ``encode_text`` every text column also gets a 64-bit hash ``h<i>``;
+    one grouping-sets pass checks that the hash is one-to-one on this data
+    (as many distinct hashes as distinct values), and only then do right-hand
+    tests read the hash, so min/max stay in a hash aggregate and stay exact.
     """
     columns = list(df.columns if columns is None else columns)
     fields = {f.name: f for f in df.schema.fields}
@@ -89,13 +119,33 @@ def prepare(df: DataFrame, columns: Sequence[str] | None = None, persist: bool =
     exprs = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns)]
     exprs += [rhs_values[c].alias(f"v{i}") for i, c in enumerate(columns) if c in rhs_values]
     exprs += [F.col(f"`{c}`").alias(f"b{j}") for j, c in enumerate(by)]
+    text = [i for i, c in enumerate(columns)
+            if encode_text and _is_text(fields[c].dataType) and c not in rhs_values]
+    exprs += [F.when(F.col(f"`{columns[i]}`").isNotNull(),
+                     F.xxhash64(F.col(f"`{columns[i]}`"))).alias(f"h{i}") for i in text]
     projected = df.select(exprs)
     if persist:
         projected = projected.persist(StorageLevel.MEMORY_AND_DISK)
     types = {f.name: f.dataType for f in projected.schema.fields}
     rhs_dtypes = {i: types[f"v{i}"] for i, c in enumerate(columns) if c in rhs_values}
-    return Prepared(projected, columns, [fields[c].dataType for c in columns], rhs_dtypes,
+    prep = Prepared(projected, columns, [fields[c].dataType for c in columns], rhs_dtypes,
                     list(by))
+    if text:
+        prep.encoded = _one_to_one_hashes(projected, text)
+    return prep
+
+
+def _one_to_one_hashes(projected: DataFrame, text: Sequence[int]) -> frozenset:
+    """Text columns whose hash has as many distinct values as the column itself."""
+    sets = [[f"c{i}"] for i in text] + [[f"h{i}"] for i in text]
+    cols = [f"c{i}" for i in text] + [f"h{i}" for i in text]
+    counts = {}
+    grouped = projected.groupingSets(sets, *cols).agg(F.grouping_id().alias("gid"))
+    width = len(cols)
+    for row in grouped.groupBy("gid").count().collect():
+        present = [cols[p] for p in range(width) if not (row["gid"] >> (width - 1 - p)) & 1]
+        counts[present[0]] = row["count"]
+    return frozenset(i for i in text if counts.get(f"c{i}", 0) == counts.get(f"h{i}", 0))
 
 
 def _batches(items: list, size: int) -> Iterable[list]:
@@ -176,7 +226,7 @@ def count_plan(prep: Prepared, candidates: Sequence[Candidate], known_counts: di
         gx = cache[lhs]
         gxa = cache[tuple(sorted(lhs + (rhs,)))]
         out[(lhs, rhs)] = {"groups": gx, "failing": None, "holds": gx == gxa,
-                           "combinations": gxa}
+                           "combinations": gxa, "exact_fail": 0 if gx == gxa else 1}
     return out, cache
 
 
@@ -211,6 +261,9 @@ def extremes_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: Cr
             ok = criterion.extremes_pass(lo, hi, nn, F.col("rows"), prep.rhs_dtype(r),
                                          prep.names[r])
             reduced.append(F.count_if(~ok).alias(f"fail{r}"))
+            if prep.partition_fact_ok(r):
+                one_value = lo.eqNullSafe(hi) & ((nn == 0) | (nn == F.col("rows")))
+                reduced.append(F.count_if(~one_value).alias(f"split{r}"))
             if with_metric:
                 m = criterion.extremes_metric(lo, hi, prep.rhs_dtype(r), prep.names[r])
                 reduced.append(F.max(m).alias(f"metric{r}"))
@@ -225,10 +278,11 @@ def extremes_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: Cr
     for lhs, rhs in candidates:
         row = rows_by_set.get(lhs)
         if row is None:  # no rows at all: nothing refutes the candidate
-            out[(lhs, rhs)] = {"groups": 0, "failing": 0, "metric": None}
+            out[(lhs, rhs)] = {"groups": 0, "failing": 0, "metric": None, "exact_fail": 0}
         else:
             out[(lhs, rhs)] = {"groups": row["groups"], "failing": row[f"fail{rhs}"],
-                               "metric": row.get(f"metric{rhs}")}
+                               "metric": row.get(f"metric{rhs}"),
+                               "exact_fail": row.get(f"split{rhs}")}
     return out
 
 
@@ -288,6 +342,7 @@ def frequency_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: C
             F.sum("total").alias("total"),
             F.min(F.col("top") / F.col("total")).alias("min_share"),
             F.max("values").alias("max_values"),
+            F.count_if(F.col("values") > 1).alias("exact_fail"),
             *[F.count_if(~check).alias(name) for name, check in
               criterion.frequency_checks(F.col("top"), F.col("total")).items()],
         ))
@@ -305,7 +360,7 @@ def frequency_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: C
         row = stats.get(cid)
         if row is None:
             out[cand] = {"groups": 0, "failing": 0, "sum_top": 0, "total": 0,
-                         "min_share": None, "max_values": 0}
+                         "min_share": None, "max_values": 0, "exact_fail": 0}
         else:
             out[cand] = row
     return out
