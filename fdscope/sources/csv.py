@@ -49,9 +49,21 @@ def read_csv_inferred(spark: SparkSession, path: str,
     return df.select(widened)
 
 
+#: stands in for a quoted empty field while reading, so it cannot turn into NULL
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV export with a header, every column as text exactly as written."""
-    return spark.read.options(**_TEXT_OPTIONS).option("inferSchema", "false").csv(path)
+    """Read a CSV export with a header, every column as text exactly as written.
+
+    An unquoted empty field is NULL and a quoted empty field (``""``) is the
+    empty string: the reader maps NULL text and empty text to the same value
+    by default, so quoted empties pass through a marker first.
+    """
+    df = (spark.read.options(**_TEXT_OPTIONS).option("inferSchema", "false")
+          .option("nullValue", "").option("emptyValue", _EMPTY_MARK).csv(path))
+    return df.select([F.when(F.col(f"`{c}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`"))
+                      .alias(c) for c in df.columns])
 
 
 def write_csv(df: DataFrame, path: str, timestamp_format: str = EXPORT_TIME_FORMAT) -> None:
