@@ -150,3 +150,40 @@ def soft_fd_repair_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     from ..operators.repair import rows_off_usual_value
     return rows_off_usual_value(readings(spark, base_dir), "sensor_id", "location", 0.8,
                                 keep=["_c0"])
+
+
+# Reference SQL (DuckDB) stating what some of these jobs return; the tests compare them.
+
+DISTINCT_READINGS_SQL = "SELECT DISTINCT * FROM readings"
+
+ONE_ROW_PER_ROW_NUMBER_SQL = """
+SELECT * FROM readings QUALIFY ROW_NUMBER() OVER (PARTITION BY _c0) = 1
+"""
+
+FIRST_200_READINGS_SQL = "SELECT * FROM readings ORDER BY _c0 LIMIT 200"
+
+READINGS_WITHOUT_ROW_NUMBER_SQL = "SELECT * EXCLUDE (_c0) FROM readings"
+
+COMPLETE_READINGS_SQL = """
+SELECT * FROM readings
+WHERE _c0 IS NOT NULL AND sensor_id IS NOT NULL AND location IS NOT NULL
+  AND lat IS NOT NULL AND NOT isnan(lat) AND lon IS NOT NULL AND NOT isnan(lon)
+  AND timestamp IS NOT NULL AND pressure IS NOT NULL AND NOT isnan(pressure)
+  AND temperature IS NOT NULL AND NOT isnan(temperature)
+  AND humidity IS NOT NULL AND NOT isnan(humidity) AND file_month IS NOT NULL
+"""
+
+MARCH_FILE_TAGGED_SQL = """
+SELECT *, '2021-03' AS month FROM readings WHERE file_month = '2021-03'
+"""
+
+LATE_ROWS_PER_FILE_SQL = """
+WITH r AS (
+  SELECT file_month,
+         CAST(substr(file_month, 1, 4) AS INT) * 12 + CAST(substr(file_month, 6, 2) AS INT)
+           - (year(timestamp) * 12 + month(timestamp)) AS lag
+  FROM readings)
+SELECT file_month, COUNT(*) AS rows, COUNT(*) FILTER (WHERE lag > 0) AS late_rows,
+       CAST(COALESCE(MAX(lag) FILTER (WHERE lag > 0), 0) AS INT) AS max_lag_months
+FROM r GROUP BY file_month
+"""

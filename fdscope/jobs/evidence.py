@@ -106,3 +106,26 @@ def delta_fd_check_time(spark: SparkSession, base_dir: str) -> DataFrame:
     cands = [((c,), "timestamp") for c in MEASUREMENTS if c != "timestamp"]
     v = validate(readings(spark, base_dir), cands, Delta(0.1), with_metric=True)
     return v.select("lhs", "rhs", F.col("metric").cast("bigint").alias("max_spread_us"), "holds")
+
+
+# Reference SQL (DuckDB) stating what some of these jobs return; the tests compare them.
+
+SENSORS_WITH_SEVERAL_LOCATIONS_SQL = """
+SELECT sensor_id, COUNT(DISTINCT location) AS n_values
+FROM readings GROUP BY sensor_id HAVING COUNT(DISTINCT location) > 1
+"""
+
+LOCATION_LONGITUDE_COUNTS_SQL = """
+SELECT location, lon, COUNT(*) AS n FROM readings GROUP BY location, lon
+"""
+
+LONGITUDE_SHARES_SQL = """
+SELECT location, lon, COUNT(*) AS n,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY location) AS share
+FROM readings GROUP BY location, lon
+"""
+
+LATITUDE_RANGES_SQL = """
+SELECT location, MIN(lat) AS lo, MAX(lat) AS hi, MAX(lat) - MIN(lat) AS spread, COUNT(*) AS rows
+FROM readings GROUP BY location
+"""
