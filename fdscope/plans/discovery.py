@@ -112,6 +112,13 @@ def evaluate_candidates(prep: Prepared, candidates: Sequence[Candidate], criteri
     return out
 
 
+def _strips(criterion: Criterion, df: DataFrame, columns, rhs_values) -> bool:
+    """Whether single-row groups may be left out: every candidate runs on the extremes
+    plan, whose tests a one-row group always passes."""
+    dtypes = {f.name: f.dataType for f in df.schema.fields}
+    return all(criterion.plan_for(dtypes[c]) == "extremes" for c in columns)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -171,7 +178,8 @@ def discover(df: DataFrame, criterion: Criterion | None = None, columns: Sequenc
             cands = [c for k in range(min_lhs, max_lhs + 1)
                      for c in _level_candidates(len(columns), k, allowed, held)]
             if cands:
-                prep = prepare(df, columns, persist=persist, rhs_values=rhs_values)
+                prep = prepare(df, columns, persist=persist, rhs_values=rhs_values,
+                               flag_shared=_strips(criterion, df, columns, rhs_values))
                 verdicts = evaluate_candidates(prep, cands, criterion, counts_cache=counts_cache,
                                                sets_per_batch=sets_per_batch)
                 found = [c for c in cands if verdicts[c]["holds"]]
@@ -187,7 +195,9 @@ def discover(df: DataFrame, criterion: Criterion | None = None, columns: Sequenc
                     if cands:
                         if prep is None:
                             prep = prepare(df, columns, persist=persist,
-                                           rhs_values=rhs_values)
+                                           rhs_values=rhs_values,
+                                           flag_shared=_strips(criterion, df, columns,
+                                                               rhs_values))
                         verdicts = evaluate_candidates(prep, cands, criterion,
                                                        counts_cache=counts_cache,
                                                        sets_per_batch=sets_per_batch)

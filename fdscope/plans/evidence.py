@@ -45,6 +45,8 @@ class Prepared:
     by: list[str] = None
     #: text columns whose 64-bit hash was checked to be one-to-one on this data
     encoded: frozenset = frozenset()
+    #: whether ``s<i>`` flags mark rows whose value of column ``i`` occurs more than once
+    shared_flags: bool = False
 
     @property
     def by_cols(self) -> list[str]:
@@ -89,7 +91,7 @@ def _is_text(dtype: T.DataType) -> bool:
 
 def prepare(df: DataFrame, columns: Sequence[str] | None = None, persist: bool = True,
             rhs_values: dict | None = None, by: Sequence[str] = (),
-            encode_text: bool = True) -> Prepared:
+            encode_text: bool = True, flag_shared: bool = False) -> Prepared:
     """Project ``df`` to ``columns`` (default: all) under names ``c0..``.
 
     Aliasing keeps dots, spaces and clashes with helper names harmless.  With
@@ -103,6 +105,13 @@ def prepare(df: DataFrame, columns: Sequence[str] | None = None, persist: bool =
     one grouping-sets pass checks that the hash is one-to-one on this data
     (as many distinct hashes as distinct values), and only then do right-hand
     tests read the hash, so min/max stay in a hash aggregate and stay exact.
+
+    With ``flag_shared`` each column ``i`` gets a flag ``s<i>``: the row's value
+    occurs in another row too.  A row whose value is unique in any column of a
+    set sits alone in that set's group, where no exact or delta test can fail,
+    so the extremes plan leaves such rows out.  The flags come from one
+    map-side-combined count per column joined back on a NULL-safe key, so a
+    value held by a third of the rows is still one partial row per task.
     """
     columns = list(df.columns if columns is None else columns)
     fields = {f.name: f for f in df.schema.fields}
@@ -124,12 +133,18 @@ def prepare(df: DataFrame, columns: Sequence[str] | None = None, persist: bool =
     exprs += [F.when(F.col(f"`{columns[i]}`").isNotNull(),
                      F.xxhash64(F.col(f"`{columns[i]}`"))).alias(f"h{i}") for i in text]
     projected = df.select(exprs)
+    if flag_shared:
+        for i in range(len(columns)):
+            shared = (projected.groupBy(F.col(f"c{i}").alias(f"_k{i}"))
+                      .agg((F.count(F.lit(1)) > 1).alias(f"s{i}")))
+            projected = projected.join(shared, F.col(f"c{i}").eqNullSafe(F.col(f"_k{i}")),
+                                       "left").drop(f"_k{i}")
     if persist:
         projected = projected.persist(StorageLevel.MEMORY_AND_DISK)
     types = {f.name: f.dataType for f in projected.schema.fields}
     rhs_dtypes = {i: types[f"v{i}"] for i, c in enumerate(columns) if c in rhs_values}
     prep = Prepared(projected, columns, [fields[c].dataType for c in columns], rhs_dtypes,
-                    list(by))
+                    list(by), shared_flags=flag_shared)
     if text:
         prep.encoded = _one_to_one_hashes(projected, text)
     return prep
@@ -247,14 +262,18 @@ def extremes_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: Cr
     sets = sorted(by_set, key=lambda s: (len(s), s))
     rhs_cols = sorted({r for _, r in candidates})
     frames, lookup = [], {}
+    strip = prep.shared_flags and not with_metric
     for b, batch in enumerate(_batches(sets, sets_per_batch)):
-        grouped, _, gid_of = _grouping_sets(prep, batch)
-        aggs = [F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("rows")]
-        for r in rhs_cols:
-            c = F.col(prep.rhs_col(r))
-            aggs += [F.min(c).alias(f"lo{r}"), F.max(c).alias(f"hi{r}"),
-                     F.count(c).alias(f"nn{r}")]
-        per_group = grouped.agg(*aggs)
+        if strip:
+            per_group, gid_of = _shared_group_extremes(prep, batch, rhs_cols)
+        else:
+            grouped, _, gid_of = _grouping_sets(prep, batch)
+            aggs = [F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("rows")]
+            for r in rhs_cols:
+                c = F.col(prep.rhs_col(r))
+                aggs += [F.min(c).alias(f"lo{r}"), F.max(c).alias(f"hi{r}"),
+                         F.count(c).alias(f"nn{r}")]
+            per_group = grouped.agg(*aggs)
         reduced = [F.count(F.lit(1)).alias("groups")]
         for r in rhs_cols:
             lo, hi, nn = F.col(f"lo{r}"), F.col(f"hi{r}"), F.col(f"nn{r}")
@@ -286,6 +305,35 @@ def extremes_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: Cr
     return out
 
 
+def _shared_group_extremes(prep: Prepared, batch: Sequence[tuple[int, ...]], rhs_cols):
+    """Per-group extremes of the groups that can hold more than one row.
+
+    Each row is emitted once per set of the batch whose columns all have a
+    shared value in the row (``s<i>`` flags); the key holds the set's columns
+    and NULL elsewhere, like ``GROUPING SETS``, with a set id in place of
+    ``grouping_id()``.  Groups left out have one row and pass every test.
+    """
+    used = sorted({i for s in batch for i in s})
+    types = {f.name: f.dataType for f in prep.df.schema.fields}
+    width = len(used)
+    gid_of, structs = {}, []
+    for s in batch:
+        gid = sum(1 << (width - 1 - p) for p, i in enumerate(used) if i not in s)
+        gid_of[s] = gid
+        keep = reduce(lambda a, b: a & b, [F.coalesce(F.col(f"s{i}"), F.lit(False)) for i in s])
+        key = [(F.col(prep.col(i)) if i in s else F.lit(None).cast(types[prep.col(i)]))
+               .alias(prep.col(i)) for i in used]
+        structs.append(F.when(keep, F.struct(F.lit(gid).cast("long").alias("gid"), *key)))
+    rows = prep.df.select(F.explode(F.array_compact(F.array(*structs))).alias("_g"),
+                          *[F.col(prep.rhs_col(r)).alias(f"r{r}") for r in rhs_cols])
+    rows = rows.select("_g.*", *[f"r{r}" for r in rhs_cols])
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for r in rhs_cols:
+        c = F.col(f"r{r}")
+        aggs += [F.min(c).alias(f"lo{r}"), F.max(c).alias(f"hi{r}"), F.count(c).alias(f"nn{r}")]
+    return rows.groupBy("gid", *[prep.col(i) for i in used]).agg(*aggs), gid_of
+
+
 # ----------------------------------------------------------------------- frequency plan
 
 def frequency_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: Criterion,
