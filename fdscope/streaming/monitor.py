@@ -74,10 +74,28 @@ def _breaks(r: int) -> Column:
     return ~(lo.eqNullSafe(hi) & ((nn == 0) | (nn == F.col("rows"))))
 
 
+#: state store kept in RocksDB on local disk, with snapshots in the checkpoint folder
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def _use_disk_state(spark: SparkSession) -> None:
+    """Keep group state in RocksDB unless the session chose a provider of its own.
+
+    The default provider holds every group of every column set in executor
+    memory, which grows with the data; RocksDB spills it to disk.
+    """
+    current = spark.conf.get(_PROVIDER_KEY, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def _run(stream: DataFrame, out_dir: str, checkpoint: str, handle) -> None:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         handle(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
+    _use_disk_state(stream.sparkSession)
+
     query = (stream.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(each_batch)
