@@ -132,10 +132,12 @@ def prepare(df: DataFrame, columns: Sequence[str] | None = None, persist: bool =
             if encode_text and _is_text(fields[c].dataType) and c not in rhs_values]
     exprs += [F.when(F.col(f"`{columns[i]}`").isNotNull(),
                      F.xxhash64(F.col(f"`{columns[i]}`"))).alias(f"h{i}") for i in text]
-    projected = df.select(exprs)
+    base = df.select(exprs)
+    projected = base
     if flag_shared:
+        # each count reads one column of the base projection, so the plan stays linear
         for i in range(len(columns)):
-            shared = (projected.groupBy(F.col(f"c{i}").alias(f"_k{i}"))
+            shared = (base.groupBy(F.col(f"c{i}").alias(f"_k{i}"))
                       .agg((F.count(F.lit(1)) > 1).alias(f"s{i}")))
             projected = projected.join(shared, F.col(f"c{i}").eqNullSafe(F.col(f"_k{i}")),
                                        "left").drop(f"_k{i}")
