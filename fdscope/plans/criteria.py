@@ -62,6 +62,8 @@ class Criterion:
     """Base class. ``kind`` is the label written to the dependency table."""
 
     kind: str = "custom"
+    #: a group of one row always passes, so a search may leave such groups out
+    single_row_groups_pass: bool = False
     #: evidence plan used for a right-hand column of a given type
     def plan_for(self, dtype: T.DataType, extremes_ready: bool = True) -> str:
         raise NotImplementedError
@@ -108,6 +110,7 @@ class Exact(Criterion):
 
     nulls: str = "value"
     kind: str = "exact"
+    single_row_groups_pass = True
 
     def validate(self) -> None:
         if self.nulls not in ("value", "ignore"):
@@ -145,6 +148,8 @@ class Soft(Criterion):
     def __post_init__(self):
         if not self.kind:
             self.kind = "soft" if self.scope == "group" else "soft_global"
+        # a one-row group passes any share test, but the table-wide share counts it
+        self.single_row_groups_pass = self.scope == "group"
 
     def validate(self) -> None:
         tau = _as_decimal(self.tau)
@@ -184,6 +189,7 @@ class Delta(Criterion):
     arithmetic: str = "decimal"
     scale: int = 9
     kind: str = "delta"
+    single_row_groups_pass = True
 
     def validate(self) -> None:
         for d in [self.delta, *self.per_column.values()]:

@@ -113,10 +113,8 @@ def evaluate_candidates(prep: Prepared, candidates: Sequence[Candidate], criteri
 
 
 def _strips(criterion: Criterion, df: DataFrame, columns, rhs_values) -> bool:
-    """Whether single-row groups may be left out: every candidate runs on the extremes
-    plan, whose tests a one-row group always passes."""
-    dtypes = {f.name: f.dataType for f in df.schema.fields}
-    return all(criterion.plan_for(dtypes[c]) == "extremes" for c in columns)
+    """Whether a search may leave out groups of one row: they pass the criterion."""
+    return criterion.single_row_groups_pass
 
 
 def _hadoop_path(spark: SparkSession, path: str):

@@ -141,6 +141,7 @@ def prepare(df: DataFrame, columns: Sequence[str] | None = None, persist: bool =
                       .agg((F.count(F.lit(1)) > 1).alias(f"s{i}")))
             projected = projected.join(shared, F.col(f"c{i}").eqNullSafe(F.col(f"_k{i}")),
                                        "left").drop(f"_k{i}")
+    projected = _spread(projected, df)
     if persist:
         projected = projected.persist(StorageLevel.MEMORY_AND_DISK)
     types = {f.name: f.dataType for f in projected.schema.fields}
@@ -152,6 +153,20 @@ def prepare(df: DataFrame, columns: Sequence[str] | None = None, persist: bool =
     return prep
 
 
+def _spread(projected: DataFrame, source: DataFrame) -> DataFrame:
+    """Give a small input enough partitions for every core.
+
+    Each row is expanded once per column set, so the work per row is far larger
+    than its bytes suggest; a table read as one or two splits would otherwise
+    run every level on one or two cores.  Inputs already split wider than twice
+    the default parallelism keep their partitioning and pay no extra shuffle.
+    """
+    target = 2 * source.sparkSession.sparkContext.defaultParallelism
+    if source.rdd.getNumPartitions() >= target:
+        return projected
+    return projected.repartition(target)
+
+
 def _one_to_one_hashes(projected: DataFrame, text: Sequence[int]) -> frozenset:
     """Text columns whose hash has as many distinct values as the column itself."""
     sets = [[f"c{i}"] for i in text] + [[f"h{i}"] for i in text]
@@ -336,6 +351,38 @@ def _shared_group_extremes(prep: Prepared, batch: Sequence[tuple[int, ...]], rhs
     return rows.groupBy("gid", *[prep.col(i) for i in used]).agg(*aggs), gid_of
 
 
+def _set_rows(prep: Prepared, batch, keep_of, values=()):
+    """Rows emitted once per set of ``batch`` where ``keep_of(set)`` holds.
+
+    The key holds the set's columns and NULL elsewhere, like ``GROUPING SETS``,
+    with the set's ``grouping_id()`` value as ``gid``.
+    """
+    used = sorted({i for s in batch for i in s})
+    types = {f.name: f.dataType for f in prep.df.schema.fields}
+    width = len(used)
+    gid_of, structs = {}, []
+    for s in batch:
+        gid = sum(1 << (width - 1 - p) for p, i in enumerate(used) if i not in s)
+        gid_of[s] = gid
+        key = [(F.col(prep.col(i)) if i in s else F.lit(None).cast(types[prep.col(i)]))
+               .alias(prep.col(i)) for i in used]
+        structs.append(F.when(keep_of(s), F.struct(F.lit(gid).cast("long").alias("gid"), *key)))
+    rows = prep.df.select(F.explode(F.array_compact(F.array(*structs))).alias("_g"), *values)
+    return rows.select("_g.*", *[v for v in rows.columns if v != "_g"]), used, gid_of
+
+
+def _shared_group_counts(prep: Prepared, batch: Sequence[tuple[int, ...]]):
+    """Value-combination counts of every set ``X + [A]``, leaving out rows alone in
+    their ``X`` group for every ``A`` of the set: rows with two or more values
+    that occur nowhere else among the set's columns."""
+    def keep(s):
+        unshared = [F.when(F.coalesce(F.col(f"s{i}"), F.lit(False)), 0).otherwise(1) for i in s]
+        return reduce(lambda a, b: a + b, unshared) <= 1
+    rows, used, gid_of = _set_rows(prep, batch, keep)
+    counts = rows.groupBy("gid", *[prep.col(i) for i in used]).agg(F.count(F.lit(1)).alias("n"))
+    return counts, gid_of
+
+
 # ----------------------------------------------------------------------- frequency plan
 
 def frequency_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: Criterion,
@@ -362,9 +409,14 @@ def frequency_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: C
         uses.setdefault(tuple(sorted(lhs + (rhs,))), []).append((cid, (lhs, rhs)))
     sets = sorted(uses, key=lambda s: (len(s), s))
     frames = []
+    strip = prep.shared_flags and criterion.single_row_groups_pass
     for b, batch in enumerate(_batches(sets, sets_per_batch)):
-        grouped, used, gid_of = _grouping_sets(prep, batch)
-        counts = grouped.agg(F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n"))
+        if strip:
+            counts, gid_of = _shared_group_counts(prep, batch)
+            used = sorted({i for s in batch for i in s})
+        else:
+            grouped, used, gid_of = _grouping_sets(prep, batch)
+            counts = grouped.agg(F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n"))
         link = spark.createDataFrame(
             [(gid_of[s], cid, cand[1]) for s in batch for cid, cand in uses[s]],
             "gid long, cid int, rhs int")
