@@ -251,7 +251,7 @@ class Custom(Criterion):
     test: Callable[[Column, Column], Column] | None = None
 
     @property
-    def kind(self):  # type: ignore[override]
+    def kind(self):
         return self.name
 
     def validate(self) -> None:
