@@ -264,6 +264,32 @@ def validate(df: DataFrame, candidates: Iterable[tuple[Iterable[str], str]],
     return spark.createDataFrame(rows, _STATS_SCHEMA)
 
 
+def validate_batches(df: DataFrame, batches, persist: bool = True) -> list[dict]:
+    """Test several candidate batches, each with its own criterion, over one projection.
+
+    ``batches`` is a list of ``(candidates, criterion)``; the table is projected,
+    hashed and spread once for all of them.  Returns, per batch, a dict from
+    ``(lhs text, rhs)`` to ``holds``.
+    """
+    columns = sorted({c for cands, _ in batches for lhs, rhs in cands for c in (*lhs, rhs)})
+    if not columns:
+        return [{} for _ in batches]
+    index = {c: i for i, c in enumerate(columns)}
+    prep = prepare(df, columns, persist=persist)
+    out = []
+    try:
+        for cands, criterion in batches:
+            criterion.validate()
+            idx = list(dict.fromkeys((tuple(sorted(index[c] for c in dict.fromkeys(lhs))),
+                                      index[rhs]) for lhs, rhs in cands))
+            verdicts = evaluate_candidates(prep, idx, criterion) if idx else {}
+            out.append({(lhs_text(columns[i] for i in lhs), columns[rhs]): bool(v["holds"])
+                        for (lhs, rhs), v in verdicts.items()})
+    finally:
+        prep.unpersist()
+    return out
+
+
 _STATS_SCHEMA = T.StructType([
     T.StructField("lhs", T.StringType(), False),
     T.StructField("rhs", T.StringType(), False),

@@ -134,3 +134,15 @@ def test_order_and_partitioning_change_nothing(spark):
     base = {(r.lhs, r.rhs) for r in discover(df, Exact()).collect()}
     shuffled = df.orderBy(F.rand(7)).repartition(5)
     assert {(r.lhs, r.rhs) for r in discover(shuffled, Exact(), sets_per_batch=3).collect()} == base
+
+
+def test_batches_over_one_projection_match_single_validation(spark):
+    from fdscope.plans.discovery import validate_batches
+    rows = [(i % 4, i % 3, (i % 4) * 10 + (i % 2) * 0.05, f"s{i % 4}") for i in range(40)]
+    df = spark.createDataFrame(rows, "a int, b int, v double, t string")
+    exact = [(("a",), "t"), (("b",), "t"), (("a", "b"), "v")]
+    delta = [(("a",), "v"), (("b",), "v")]
+    got = validate_batches(df, [(exact, Exact()), (delta, Delta(0.1))])
+    for cands, crit, res in ((exact, Exact(), got[0]), (delta, Delta(0.1), got[1])):
+        single = {(r.lhs, r.rhs): r.holds for r in validate(df, cands, crit).collect()}
+        assert res == single
