@@ -4,7 +4,7 @@ A window slides over a document for each length that benchmark items have.  Its
 looked up in an index of item fingerprints cut into blocks of bits: two fingerprints within the
 radius must nearly agree in one block, so probing every block with its few nearest values misses
 none.  Items found that way are verified exactly by the weighted similarity of word shingles.
-Windows that share no shingle with any item have similarity zero and are passed over unhashed.
+Windows with too few shingles of any item to reach the least similarity are passed over unhashed.
 """
 
 from __future__ import annotations
@@ -90,6 +90,7 @@ class ItemIndex:
         Only windows with enough known shingles for the least similarity are hashed.
         """
         for length, blocks in self.blocks[size].items():
+            length = min(length, bounds[1] - bounds[0])  # a text shorter than the item is one window
             window = length - size + 1
             at = np.arange(max(bounds[0], stretch[0] - length + 1),
                            min(bounds[1], stretch[1] + length - 1) - length + 1)

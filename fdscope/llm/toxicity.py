@@ -56,7 +56,7 @@ def word_features(column: pa.Array, wanted: np.ndarray | None = None):
 
 
 def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
-                            steps: int = 400, rate: float = 0.05, decay: float = 5e-4) -> WordModel:
+                            steps: int = 400, rate: float = 0.05, decay: float = 2e-4) -> WordModel:
     """Minimise the non-negative risk over feature lists of toxic and of unlabelled texts.
 
     Without positives the model calls every text clean.
@@ -67,9 +67,10 @@ def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndar
     positive = list({x.tobytes(): x for x in positive}.values())  # copies count once
     in_toxic = np.bincount(np.concatenate(positive), minlength=2**HASH_BITS)
     in_any = np.bincount(np.concatenate(unlabelled), minlength=2**HASH_BITS)
-    # a feature of toxic texts alone is 1/prior times as common among them as in all texts
-    lift = (in_toxic / len(positive)) / ((in_any + 1) / (len(unlabelled) + 1 / prior))
-    chosen = np.flatnonzero((in_toxic >= 3) & (lift > 0.5 / prior))
+    # a feature of toxic texts alone is 1/prior times as common among them as in all texts;
+    # two of its texts are left out as chance, so rare features need better evidence
+    lift = ((in_toxic - 2) / len(positive)) / ((in_any + 1) / (len(unlabelled) + 1 / prior))
+    chosen = np.flatnonzero((in_toxic >= 3) & (lift > 0.6 / prior))
     column = np.full(2**HASH_BITS, -1)
     column[chosen] = np.arange(len(chosen))
 
