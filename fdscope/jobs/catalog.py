@@ -63,10 +63,13 @@ def upsert_catalog(found: DataFrame, catalog_dir: str, run: int, target: str) ->
     become ``retired`` and keep their ``last_run``.  The merged catalog is
     written as a new snapshot, so a failed write never damages the previous
     one and readers always see a complete snapshot.  Repeating a run leaves
-    the catalog unchanged.
+    the catalog unchanged, also when a newer run has been recorded since.
     """
     spark = found.sparkSession
     current = read_catalog(spark, catalog_dir)
+    newest = current.where(F.col("target") == target).agg(F.max("last_run")).first()[0]
+    if newest is not None and newest > run:
+        return current
     seen = found.select(F.lit(target).alias("target"), "lhs", "rhs", "kind").distinct() \
         .withColumn("_found", F.lit(True))
     merged = current.join(seen, KEY, "full_outer")

@@ -23,7 +23,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_DAY = 86_400_000_000
 
 NUMERIC_TYPES = (
@@ -212,7 +213,9 @@ class Delta(Criterion):
 
     def _spread(self, lo, hi, dtype, rhs_name):
         if is_time(dtype):
-            return F.timestamp_diff("MICROSECOND", lo, hi)
+            # the interval between two times without a zone passes through no clock change
+            seconds = (hi - lo).cast("interval second").cast("decimal(18,6)")
+            return (seconds * MICROS_PER_SECOND).cast("bigint")
         if is_date(dtype):
             return F.datediff(hi, lo).cast("bigint") * F.lit(MICROS_PER_DAY)
         if self.arithmetic == "float":
@@ -266,7 +269,3 @@ class Custom(Criterion):
 
     def frequency_pass(self, top, total, values, non_null_values, custom):
         return custom
-
-
-def _orderable(dtype: T.DataType) -> bool:
-    return not isinstance(dtype, (T.MapType, T.ArrayType, T.StructType, T.BinaryType))

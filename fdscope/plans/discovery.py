@@ -315,8 +315,3 @@ def all_candidates(columns: Sequence[str], min_lhs: int = 1, max_lhs: int = 3,
                 if rhs not in lhs and (rhs_filter is None or rhs_filter(rhs)):
                     out.append((lhs, rhs))
     return out
-
-
-def with_dependency_text(deps: DataFrame) -> DataFrame:
-    """Add ``dependency`` = ``lhs -> rhs`` as report text."""
-    return deps.withColumn("dependency", F.concat_ws(" -> ", "lhs", "rhs"))

@@ -141,7 +141,7 @@ def prepare(df: DataFrame, columns: Sequence[str] | None = None, persist: bool =
                       .agg((F.count(F.lit(1)) > 1).alias(f"s{i}")))
             projected = projected.join(shared, F.col(f"c{i}").eqNullSafe(F.col(f"_k{i}")),
                                        "left").drop(f"_k{i}")
-    projected = _spread(projected, df)
+    projected = _spread(projected)
     if persist:
         projected = projected.persist(StorageLevel.MEMORY_AND_DISK)
     types = {f.name: f.dataType for f in projected.schema.fields}
@@ -153,18 +153,14 @@ def prepare(df: DataFrame, columns: Sequence[str] | None = None, persist: bool =
     return prep
 
 
-def _spread(projected: DataFrame, source: DataFrame) -> DataFrame:
-    """Give a small input enough partitions for every core.
+def _spread(projected: DataFrame) -> DataFrame:
+    """Deal the rows out evenly over as many partitions as the session shuffles to.
 
     Each row is expanded once per column set, so the work per row is far larger
-    than its bytes suggest; a table read as one or two splits would otherwise
-    run every level on one or two cores.  Inputs already split wider than twice
-    the default parallelism keep their partitioning and pay no extra shuffle.
+    than its bytes suggest, and the files of a table say little about how to cut it.
     """
-    target = 2 * source.sparkSession.sparkContext.defaultParallelism
-    if source.rdd.getNumPartitions() >= target:
-        return projected
-    return projected.repartition(target)
+    partitions = projected.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return projected.repartition(int(partitions))
 
 
 def _one_to_one_hashes(projected: DataFrame, text: Sequence[int]) -> frozenset:
@@ -462,7 +458,8 @@ def frequency_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: C
         row = stats.get(cid)
         if row is None:
             out[cand] = {"groups": 0, "failing": 0, "sum_top": 0, "total": 0,
-                         "min_share": None, "max_values": 0, "exact_fail": 0}
+                         "min_share": None, "max_values": 0, "exact_fail": 0,
+                         **dict.fromkeys(criterion.frequency_checks(F.lit(0), F.lit(0)), 0)}
         else:
             out[cand] = row
     return out

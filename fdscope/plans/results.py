@@ -1,4 +1,4 @@
-"""Working with dependency tables: minimal subsets, grouping by RHS, text reports."""
+"""Text reports of dependency tables."""
 
 from __future__ import annotations
 
@@ -6,34 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _names(col: str):
-    return F.split(F.col(col), ",")
-
-
-def minimal_dependencies(deps: DataFrame, group_by: tuple[str, ...] = ()) -> DataFrame:
-    """Drop each dependency whose LHS strictly contains the LHS of another with the same RHS.
-
-    An anti-join on the RHS (and ``group_by`` columns such as ``kind``) with a
-    subset test on the LHS name arrays.
-    """
-    keys = ["rhs", *group_by]
-    other = deps.select(*[F.col(k).alias(f"o_{k}") for k in keys],
-                        _names("lhs").alias("o_names"))
-    cond = None
-    for k in keys:
-        c = deps[k] == other[f"o_{k}"]
-        cond = c if cond is None else cond & c
-    mine = _names("lhs")
-    cond = (cond & (F.size(F.array_except(other.o_names, mine)) == 0)
-            & (F.size(other.o_names) < F.size(mine)))
-    return deps.join(other, cond, "left_anti")
-
-
-def dependencies_by_rhs(deps: DataFrame) -> DataFrame:
-    """Each determined column with the sorted list of its determinant sets."""
-    return deps.groupBy("rhs").agg(F.sort_array(F.collect_list("lhs")).alias("determinants"))
-
-
 def report_lines(deps: DataFrame) -> DataFrame:
     """Dependencies as ``a,b -> c`` text, one ``dependency`` row each."""
     return deps.select(F.concat_ws(" -> ", "lhs", "rhs").alias("dependency"))

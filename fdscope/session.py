@@ -27,13 +27,6 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "fdscope", *parts])
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``DataFrame.checkpoint`` at the shared folder if the context has none."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(work_path(spark, "checkpoints"))
-    return spark.sparkContext.getCheckpointDir()
-
-
 def input_key(df: DataFrame) -> str:
     """A short key naming the files ``df`` reads (paths, sizes, modification times).
 

@@ -37,9 +37,10 @@ def write_months(cleaned: DataFrame, path: str, partition: str = "month") -> Non
     """Write cleaned months as one table partitioned by month.
 
     Dynamic partition overwrite replaces exactly the months present in
-    ``cleaned``; a rerun never appends to a month.
+    ``cleaned``; a rerun never appends to a month.  Rows are gathered by month
+    as far as their size allows: a large month is written by several tasks.
     """
-    (cleaned.repartition(partition).write.mode("overwrite")
+    (cleaned.hint("rebalance", partition).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
