@@ -21,7 +21,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 300_000
 MARKER = "▁"
 # white space that is more than one blank or line break between two words
 _UNEVEN = ("  ", " \n", "\n ", "\n\n", MARKER)
@@ -89,7 +89,7 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, *, id_col: str
     def encode(batches):
         encoder = chunk_encoder(model_file)
         for batch in batches:
-            ids = [encoder.encode(t or "") for t in batch.column("text").to_pylist()]
+            ids = [encoder.encode(t.as_py() or "") for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(ids, pa.binary()),
                  pa.array([len(x) // 4 for x in ids], pa.int64())], ["doc_id", "ids", "n_tokens"])
@@ -103,7 +103,7 @@ def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFram
     def decode(batches):
         encoder = chunk_encoder(model_file)
         for batch in batches:
-            text = [encoder.decode(x) for x in batch.column("ids").to_pylist()]
+            text = [encoder.decode(x.as_py()) for x in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(text, pa.string())],
                                              [*batch.schema.names, "text"])
 
