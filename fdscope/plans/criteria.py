@@ -3,12 +3,10 @@
 A candidate ``X -> A`` holds when every group of rows with equal ``X`` values
 passes the criterion's group test.  Each criterion names the evidence it reads:
 
-* ``count``      -- only the number of distinct ``X`` and ``X + [A]`` combinations
-                    (exact dependencies with NULL as a value, and keys);
 * ``extremes``   -- per group minimum, maximum, non-NULL count and row count of ``A``
-                    (delta dependencies, exact dependencies that ignore NULLs);
+                    (exact and delta dependencies, custom tests of the values);
 * ``frequency``  -- per group, the row count of every distinct ``A`` value
-                    (soft dependencies, confidence scores, custom tests).
+                    (soft dependencies, confidence scores, custom tests of the counts).
 
 The tests are plain Column expressions, so they run inside Spark's generated code.
 """
@@ -63,11 +61,10 @@ class Criterion:
     """Base class. ``kind`` is the label written to the dependency table."""
 
     kind: str = "custom"
-    #: a group of one row always passes, so a search may leave such groups out
-    single_row_groups_pass: bool = False
-    #: evidence plan used for a right-hand column of a given type
-    def plan_for(self, dtype: T.DataType, extremes_ready: bool = True) -> str:
-        raise NotImplementedError
+    #: a candidate holds only if every group passes, so one failing group refutes it
+    one_group_refutes: bool = True
+    #: the evidence plan that tests this criterion
+    plan: str = "extremes"
 
     def rhs_allowed(self, dtype: T.DataType) -> bool:
         return True
@@ -92,6 +89,14 @@ class Criterion:
     def custom_aggregate(self, n: Column, value_is_null: Column) -> Column | None:
         return None
 
+    def value_aggregate(self, value: Column) -> Column | None:
+        """A boolean aggregate over the group's right-hand values, in place of the extremes."""
+        return None
+
+    def signature(self) -> str:
+        """The criterion and its parameters as text, to recognise a stored search."""
+        return repr(self)
+
     def frequency_checks(self, top: Column, total: Column) -> dict[str, Column]:
         """Extra named group tests; the plan reports how many groups fail each."""
         return {}
@@ -111,17 +116,11 @@ class Exact(Criterion):
 
     nulls: str = "value"
     kind: str = "exact"
-    single_row_groups_pass = True
 
     def validate(self) -> None:
         if self.nulls not in ("value", "ignore"):
             raise ValueError(f"nulls must be 'value' or 'ignore', not {self.nulls!r}")
 
-    def plan_for(self, dtype, extremes_ready: bool = True):
-        # equal extremes decide exactness when min/max run in a hash aggregate
-        # (text is hashed one-to-one first); otherwise count values per group
-        return "extremes" if extremes_ready else "frequency"
-
     def frequency_pass(self, top, total, values, non_null_values, custom):
         if self.nulls == "value":
             return values <= 1
@@ -145,12 +144,12 @@ class Soft(Criterion):
     tau: float = 0.8
     scope: str = "group"
     kind: str = ""
+    plan = "frequency"
 
     def __post_init__(self):
         if not self.kind:
             self.kind = "soft" if self.scope == "group" else "soft_global"
-        # a one-row group passes any share test, but the table-wide share counts it
-        self.single_row_groups_pass = self.scope == "group"
+        self.one_group_refutes = self.scope == "group"
 
     def validate(self) -> None:
         tau = _as_decimal(self.tau)
@@ -159,9 +158,6 @@ class Soft(Criterion):
         if self.scope not in ("group", "table"):
             raise ValueError(f"scope must be 'group' or 'table', not {self.scope!r}")
 
-    def plan_for(self, dtype, extremes_ready=True):
-        return "frequency"
-
     def frequency_pass(self, top, total, values, non_null_values, custom):
         return top >= F.lit(_as_decimal(self.tau)) * total
 
@@ -190,7 +186,6 @@ class Delta(Criterion):
     arithmetic: str = "decimal"
     scale: int = 9
     kind: str = "delta"
-    single_row_groups_pass = True
 
     def validate(self) -> None:
         for d in [self.delta, *self.per_column.values()]:
@@ -202,9 +197,6 @@ class Delta(Criterion):
     def rhs_allowed(self, dtype):
         return is_numeric(dtype) or is_time(dtype) or is_date(dtype)
 
-    def plan_for(self, dtype, extremes_ready=True):
-        return "extremes"
-
     def tolerance(self, rhs_name: str):
         return self.per_column.get(rhs_name, self.delta)
 
@@ -242,27 +234,39 @@ class Delta(Criterion):
 
 @dataclass
 class Custom(Criterion):
-    """A caller's own group test over the group's value distribution.
+    """A caller's own group test, evaluated once per group as an aggregate.
+
+    ``values(a)`` returns a boolean *aggregate* Column over the group's rows, where
+    ``a`` is the right-hand column; a NULL verdict fails.  For example
+    ``lambda a: F.max(a) - F.min(a) <= 5`` allows a range of five.
 
-    ``test(n, value_is_null)`` returns a boolean *aggregate* Column evaluated once
-    per group over one row per distinct ``A`` value, where ``n`` is that value's
-    row count and ``value_is_null`` marks the NULL value.  For example
+    ``test(n, value_is_null)`` returns one over the group's value distribution: one
+    row per distinct ``A`` value, where ``n`` is that value's row count and
+    ``value_is_null`` marks the NULL value.  For example
     ``lambda n, isnull: F.count(F.lit(1)) <= 2`` allows at most two distinct values.
     """
 
     name: str = "custom"
     test: Callable[[Column, Column], Column] | None = None
+    values: Callable[[Column], Column] | None = None
 
     @property
     def kind(self):
         return self.name
 
+    @property
+    def plan(self):
+        return "extremes" if self.values is not None else "frequency"
+
+    def signature(self) -> str:
+        return f"Custom({self.name})"
+
     def validate(self) -> None:
-        if self.test is None:
-            raise ValueError("a custom criterion needs a test")
+        if (self.test is None) == (self.values is None):
+            raise ValueError("a custom criterion needs one test, of the values or of their counts")
 
-    def plan_for(self, dtype, extremes_ready=True):
-        return "frequency"
+    def value_aggregate(self, value):
+        return None if self.values is None else self.values(value)
 
     def custom_aggregate(self, n, value_is_null):
         return self.test(n, value_is_null)

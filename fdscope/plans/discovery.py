@@ -1,14 +1,17 @@
 """Level-wise dependency discovery and batched candidate validation.
 
-``discover`` walks the candidate lattice by left-hand size.  Each level is one
-Spark job per evidence plan (see :mod:`fdscope.plans.evidence`) over the
-persisted projection of the input; between levels the driver drops every
-candidate whose left-hand side contains a set already known to determine the
-same column.  Only verdicts -- one row per candidate -- ever reach the driver.
+``discover`` walks the candidate lattice by left-hand size.  Each level tests its
+candidates with the evidence plans of :mod:`fdscope.plans.evidence` over the
+persisted projection of the input: first on a fixed share of the groups, where
+most wrong candidates fail, then the rest on all rows.  Between levels the
+driver drops every candidate whose left-hand side contains a set already known
+to determine the same column.  Only verdicts -- one row per candidate -- ever
+reach the driver.
 """
 
 from __future__ import annotations
 
+import json
 from itertools import combinations
 from typing import Iterable, Mapping, Sequence
 
@@ -79,42 +82,61 @@ def _level_candidates(n: int, size: int, allowed_rhs: Sequence[int],
     return out
 
 
+#: one in this many groups is tested before the rest; the share is the same for every table size
+REFUTING_SHARES = (16,)
+
+
 def evaluate_candidates(prep: Prepared, candidates: Sequence[Candidate], criterion: Criterion,
-                        plan: str | None = None, counts_cache: dict | None = None,
+                        plan: str | None = None,
                         sets_per_batch: int = evidence.DEFAULT_SETS_PER_BATCH,
-                        with_metric: bool = False) -> dict[Candidate, dict]:
+                        with_metric: bool = False, one_in: int = 1) -> dict[Candidate, dict]:
     """Statistics and a ``holds`` verdict for every candidate.
 
-    Candidates are routed to the evidence plan the criterion asks for, given
-    the right-hand column's type, unless ``plan`` forces one.
+    The criterion names the evidence plan, unless ``plan`` forces one.  With
+    ``one_in`` only that share of the groups is read.
     """
-    routed: dict[str, list[Candidate]] = {}
-    for cand in candidates:
-        p = plan or criterion.plan_for(prep.rhs_dtype(cand[1]), prep.extremes_ready(cand[1]))
-        routed.setdefault(p, []).append(cand)
-    out: dict[Candidate, dict] = {}
-    for p, cands in routed.items():
-        if p == "count":
-            stats, cache = evidence.count_plan(prep, cands, counts_cache, sets_per_batch)
-            if counts_cache is not None:
-                counts_cache.update(cache)
-            out.update(stats)
-            continue
-        if p == "extremes":
-            stats = evidence.extremes_plan(prep, cands, criterion, sets_per_batch, with_metric)
-        elif p == "frequency":
-            stats = evidence.frequency_plan(prep, cands, criterion, sets_per_batch)
-        else:
-            raise ValueError(f"unknown plan {p!r}")
-        for cand, s in stats.items():
-            s["holds"] = criterion.holds(s)
-            out[cand] = s
+    plan = plan or criterion.plan
+    candidates = list(dict.fromkeys(candidates))
+    if plan == "extremes":
+        out = evidence.extremes_plan(prep, candidates, criterion, sets_per_batch, with_metric, one_in)
+    elif plan == "frequency":
+        out = evidence.frequency_plan(prep, candidates, criterion, sets_per_batch, one_in)
+    else:
+        raise ValueError(f"unknown plan {plan!r}")
+    for stats in out.values():
+        stats["holds"] = criterion.holds(stats)
     return out
 
 
-def _strips(criterion: Criterion, df: DataFrame, columns, rhs_values) -> bool:
-    """Whether a search may leave out groups of one row: they pass the criterion."""
-    return criterion.single_row_groups_pass
+def _holding(prep: Prepared, candidates: Sequence[Candidate], criterion: Criterion,
+             sets_per_batch: int) -> dict[Candidate, dict]:
+    """Statistics of the candidates that hold on all rows.
+
+    Where one failing group refutes a candidate, shares of complete groups are
+    tested first; only candidates that pass there read the whole table.
+    """
+    left = list(candidates)
+    for share in (*(REFUTING_SHARES if criterion.one_group_refutes else ()), 1):
+        if not left:
+            return {}
+        stats = evaluate_candidates(prep, left, criterion, sets_per_batch=sets_per_batch, one_in=share)
+        left = [c for c in left if stats[c]["holds"]]
+    return {c: stats[c] for c in left}
+
+
+def _stand_in(candidate: Candidate, facts: Mapping[int, list[frozenset]]) -> Candidate:
+    """The candidate to test in place of this one.
+
+    Columns that determine each other exactly group the rows alike, so a
+    left-hand side is tested with the first column of each such class.
+    """
+    lhs, rhs = candidate
+
+    def first(i: int) -> int:
+        return min([i, *(j for f in facts.get(i, ()) if len(f) == 1 for j in f
+                         if frozenset((i,)) in facts.get(j, ()))])
+    other = tuple(sorted({first(i) for i in lhs}))
+    return candidate if rhs in other else (other, rhs)
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -146,7 +168,8 @@ def discover(df: DataFrame, criterion: Criterion | None = None, columns: Sequenc
     right-hand side (parsed text, for instance); grouping uses the column itself.
 
     With ``state_dir`` each finished level is written there; a rerun reads the
-    finished levels back and resumes at the first unfinished one.
+    finished levels back and resumes at the first unfinished one.  A folder that
+    holds the levels of a search with other parameters is refused.
 
     Returns a DataFrame ``lhs, rhs, lhs_size, kind`` (see ``DEPENDENCY_SCHEMA``).
     """
@@ -170,51 +193,57 @@ def discover(df: DataFrame, criterion: Criterion | None = None, columns: Sequenc
     found: list[tuple[tuple[int, ...], int]] = []
     partition_facts: dict[int, list[frozenset]] = {}
     prep: Prepared | None = None
-    counts_cache: dict = {}
+    if state_dir:
+        _claim_state(spark, state_dir, {
+            "criterion": criterion.signature(), "columns": columns, "min_lhs": min_lhs,
+            "minimal": minimal, "rhs": [columns[i] for i in allowed],
+            "parsed": sorted(rhs_values or {}),
+            "known": sorted([a, sorted(x)] for a, sets in held.items() for x in sets)})
+    levels = [(k,) for k in range(min_lhs, max_lhs + 1)] if minimal else [range(min_lhs, max_lhs + 1)]
     try:
-        if not minimal:
-            cands = [c for k in range(min_lhs, max_lhs + 1)
-                     for c in _level_candidates(len(columns), k, allowed, held)]
-            if cands:
-                prep = prepare(df, columns, persist=persist, rhs_values=rhs_values,
-                               flag_shared=_strips(criterion, df, columns, rhs_values))
-                verdicts = evaluate_candidates(prep, cands, criterion, counts_cache=counts_cache,
-                                               sets_per_batch=sets_per_batch)
-                found = [c for c in cands if verdicts[c]["holds"]]
-        else:
-            for k in range(min_lhs, max_lhs + 1):
-                level_dir = f"{state_dir}/level={k}" if state_dir else None
-                if level_dir and path_exists(spark, f"{level_dir}/_SUCCESS"):
-                    level_found = [(tuple(index[c] for c in r["lhs"].split(",")), index[r["rhs"]])
-                                   for r in spark.read.parquet(level_dir).collect()]
-                else:
-                    cands = _level_candidates(len(columns), k, allowed, held, partition_facts)
-                    level_found = []
-                    if cands:
-                        if prep is None:
-                            prep = prepare(df, columns, persist=persist,
-                                           rhs_values=rhs_values,
-                                           flag_shared=_strips(criterion, df, columns,
-                                                               rhs_values))
-                        verdicts = evaluate_candidates(prep, cands, criterion,
-                                                       counts_cache=counts_cache,
-                                                       sets_per_batch=sets_per_batch)
-                        level_found = [c for c in cands if verdicts[c]["holds"]]
-                        for (lhs, rhs), v in verdicts.items():
-                            if v.get("exact_fail") == 0:
+        for sizes in levels:
+            level_dir = f"{state_dir}/level={sizes[-1]}" if state_dir else None
+            if level_dir and path_exists(spark, f"{level_dir}/_SUCCESS"):
+                level_found = [(tuple(index[c] for c in r["lhs_columns"]), index[r["rhs"]])
+                               for r in spark.read.parquet(level_dir).collect()]
+            else:
+                cands = [c for k in sizes for c in
+                         _level_candidates(len(columns), k, allowed, held, partition_facts)]
+                level_found = []
+                if cands:
+                    prep = prep or prepare(df, columns, persist=persist, rhs_values=rhs_values)
+                    tested = {c: _stand_in(c, partition_facts) for c in cands}
+                    holding = _holding(prep, list(dict.fromkeys(tested.values())), criterion,
+                                       sets_per_batch)
+                    level_found = [c for c in cands if tested[c] in holding]
+                    if minimal:
+                        for lhs, rhs in level_found:
+                            if holding[tested[(lhs, rhs)]].get("exact_fail") == 0:
                                 partition_facts.setdefault(rhs, []).append(frozenset(lhs))
-                    if level_dir:
-                        _rows_frame(spark, columns, level_found, criterion.kind) \
-                            .coalesce(1).write.mode("overwrite").parquet(level_dir)
+                if level_dir:
+                    rows = [([columns[i] for i in lhs], columns[rhs]) for lhs, rhs in level_found]
+                    spark.createDataFrame(rows, "lhs_columns array<string>, rhs string") \
+                        .coalesce(1).write.mode("overwrite").parquet(level_dir)
+            if minimal:
                 for lhs, rhs in level_found:
                     held.setdefault(rhs, []).append(frozenset(lhs))
-                found.extend(level_found)
+            found.extend(level_found)
     finally:
         if prep is not None:
             prep.unpersist()
     return _rows_frame(spark, columns, found, criterion.kind)
 
 
+def _claim_state(spark: SparkSession, state_dir: str, search: dict) -> None:
+    """Record what is searched beside the levels, or check it against what is recorded."""
+    text, path = json.dumps(search, sort_keys=True), f"{state_dir}/search"
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        if spark.read.text(path).first()[0] != text:
+            raise ValueError(f"{state_dir} holds the levels of another search")
+    else:
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
 def _rows_frame(spark: SparkSession, columns: Sequence[str], found, kind: str) -> DataFrame:
     rows = [(lhs_text(columns[i] for i in lhs), columns[rhs], len(lhs), kind)
             for lhs, rhs in found]

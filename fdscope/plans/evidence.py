@@ -1,24 +1,28 @@
-"""The three evidence plans that test many candidates in one scan.
+"""The evidence plans that test many candidates in one pass over the rows.
 
 All plans take a :class:`Prepared` input -- the table projected to the columns
 of interest under positional aliases ``c0 .. c{n-1}`` -- and a batch of
-candidates ``(lhs index tuple, rhs index)``.  Each plan groups by *all* the
-left-hand sets of a batch at once with ``GROUPING SETS`` (one ``Expand`` in the
-physical plan, so the input is scanned once per batch), keeps
-``grouping_id()`` in the key so a real NULL never meets a grouping NULL, and
-reduces to at most one row of statistics per candidate.  Only those
-statistics -- bounded by the number of candidates, never by the data -- are
-collected to the driver.
-
-Every aggregate used is algebraic (count, min, max, sum, bool_and), so Spark
-combines map-side before each shuffle and a hot key that holds a third of the
-rows costs one partial row per task, not a skewed reducer.
+candidates ``(lhs index tuple, rhs index)``.  Each plan emits every row once
+per left-hand set and groups by the set's number and a 128-bit key of the row's
+values in that set.  The key has the same width for every set and type, so one
+plan serves any mix of columns.  Two different groups share a key with a
+probability of about ``groups ** 2 / 2 ** 129``: one in three billion for a
+thousand billion groups per set.  NULL is a value and NaN equals NaN.
+
+With ``one_in`` a plan reads only the groups whose key falls in a fixed share of
+all keys.  These groups are complete, so one that fails a test refutes its
+candidate for the whole table at a fraction of the shuffle.
+
+Only statistics -- at most one row per candidate or set, never growing with the
+data -- are collected to the driver.  Every aggregate is algebraic (count, min,
+max, sum), so Spark combines map-side before each shuffle and a hot key that
+holds a third of the rows costs one partial row per task, not a skewed reducer.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
+import json
+from dataclasses import dataclass, field
 from typing import Iterable, Sequence
 
 from pyspark import StorageLevel
@@ -26,12 +30,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .criteria import Criterion
+from .criteria import Criterion, is_date, is_numeric, is_time
 
 Candidate = tuple[tuple[int, ...], int]
 
-#: grouping sets per query; bounds the Expand fan-out and the partial-aggregate state
-DEFAULT_SETS_PER_BATCH = 64
+#: column sets per Spark job; bounds what one job shuffles
+DEFAULT_SETS_PER_BATCH = 2048
+
+_SETS_TYPE = "array<struct<sid:int,cols:array<int>,rhs:array<int>>>"
 
 
 @dataclass
@@ -41,77 +47,50 @@ class Prepared:
     df: DataFrame
     names: list[str]
     dtypes: list[T.DataType]
-    rhs_dtypes: dict[int, T.DataType] = None
-    by: list[str] = None
-    #: text columns whose 64-bit hash was checked to be one-to-one on this data
-    encoded: frozenset = frozenset()
-    #: whether ``s<i>`` flags mark rows whose value of column ``i`` occurs more than once
-    shared_flags: bool = False
+    rhs_dtypes: dict[int, T.DataType] = field(default_factory=dict)
+    by: list[str] = field(default_factory=list)
 
     @property
     def by_cols(self) -> list[str]:
         """Aliases of the columns every grouping also splits by (such as a file)."""
-        return [f"b{j}" for j in range(len(self.by or []))]
-
-    def col(self, i: int) -> str:
-        return f"c{i}"
+        return [f"b{j}" for j in range(len(self.by))]
 
     def overridden(self, i: int) -> bool:
-        return bool(self.rhs_dtypes) and i in self.rhs_dtypes
+        return i in self.rhs_dtypes
 
     def rhs_col(self, i: int) -> str:
         """Column holding the values tested when column ``i`` is the right-hand side."""
-        if self.overridden(i):
-            return f"v{i}"
-        return f"h{i}" if i in self.encoded else f"c{i}"
+        return f"v{i}" if self.overridden(i) else f"c{i}"
 
     def rhs_dtype(self, i: int) -> T.DataType:
-        return (self.rhs_dtypes or {}).get(i, self.dtypes[i])
-
-    def extremes_ready(self, i: int) -> bool:
-        """Whether min/max of the right-hand values run in a hash aggregate.
+        return self.rhs_dtypes.get(i, self.dtypes[i])
 
-        Text needs a sort-based aggregate; it qualifies once hashed one-to-one.
-        """
-        return (self.overridden(i) or i in self.encoded
-                or not isinstance(self.dtypes[i], (T.StringType, T.BinaryType, T.ArrayType,
-                                                   T.StructType, T.VarcharType, T.CharType)))
-
-    def partition_fact_ok(self, i: int) -> bool:
-        """Whether an equal-extremes test on column ``i`` is a test of equal raw values."""
-        return not self.overridden(i) and self.extremes_ready(i)
+    def comparable(self, i: int) -> Column:
+        """Right-hand values for min and max, which run in a hash aggregate on fixed-width
+        types only: text and nested values go in as 64-bit hashes, whose equal extremes
+        mean equal values."""
+        dtype, value = self.rhs_dtype(i), F.col(self.rhs_col(i))
+        if is_numeric(dtype) or is_time(dtype) or is_date(dtype) or isinstance(dtype, T.BooleanType):
+            return value
+        return F.when(value.isNotNull(), F.xxhash64(value))
 
     def unpersist(self) -> None:
         self.df.unpersist()
 
 
-def _is_text(dtype: T.DataType) -> bool:
-    return isinstance(dtype, (T.StringType, T.VarcharType, T.CharType, T.BinaryType))
-
-
 def prepare(df: DataFrame, columns: Sequence[str] | None = None, persist: bool = True,
-            rhs_values: dict | None = None, by: Sequence[str] = (),
-            encode_text: bool = True, flag_shared: bool = False) -> Prepared:
+            rhs_values: dict | None = None, by: Sequence[str] = ()) -> Prepared:
     """Project ``df`` to ``columns`` (default: all) under names ``c0..``.
 
-    Aliasing keeps dots, spaces and clashes with helper names harmless.  With
-    ``persist`` the projection is kept (memory, spilling to disk) for the
-    levels of one search; lost blocks are recomputed from the scan.
+    The source is scanned once, without a join or an aggregate.  Aliasing keeps
+    dots, spaces and clashes with helper names harmless.  With ``persist`` the
+    projection is kept (memory, spilling to disk) for the levels of one search;
+    lost blocks are recomputed from the source, so a source that can return
+    other rows each time, such as an unordered ``limit``, should be written to a
+    table first where executors may be lost.
     ``rhs_values`` maps a column name to the expression tested when that column
     is the right-hand side (such as parsed text), while grouping keeps the raw
     column.  ``by`` columns split every grouping, so statistics come per value of them.
-
-    With ``encode_text`` every text column also gets a 64-bit hash ``h<i>``;
-    one grouping-sets pass checks that the hash is one-to-one on this data
-    (as many distinct hashes as distinct values), and only then do right-hand
-    tests read the hash, so min/max stay in a hash aggregate and stay exact.
-
-    With ``flag_shared`` each column ``i`` gets a flag ``s<i>``: the row's value
-    occurs in another row too.  A row whose value is unique in any column of a
-    set sits alone in that set's group, where no exact or delta test can fail,
-    so the extremes plan leaves such rows out.  The flags come from one
-    map-side-combined count per column joined back on a NULL-safe key, so a
-    value held by a third of the rows is still one partial row per task.
     """
     columns = list(df.columns if columns is None else columns)
     fields = {f.name: f for f in df.schema.fields}
@@ -125,32 +104,24 @@ def prepare(df: DataFrame, columns: Sequence[str] | None = None, persist: bool =
         if isinstance(dt, (T.MapType, T.VariantType)):
             raise ValueError(f"column {c!r} of type {dt.simpleString()} cannot be grouped")
     rhs_values = rhs_values or {}
-    exprs = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns)]
+    exprs = [_flat(c, fields[c].dataType).alias(f"c{i}") for i, c in enumerate(columns)]
     exprs += [rhs_values[c].alias(f"v{i}") for i, c in enumerate(columns) if c in rhs_values]
     exprs += [F.col(f"`{c}`").alias(f"b{j}") for j, c in enumerate(by)]
-    text = [i for i, c in enumerate(columns)
-            if encode_text and _is_text(fields[c].dataType) and c not in rhs_values]
-    exprs += [F.when(F.col(f"`{columns[i]}`").isNotNull(),
-                     F.xxhash64(F.col(f"`{columns[i]}`"))).alias(f"h{i}") for i in text]
-    base = df.select(exprs)
-    projected = base
-    if flag_shared:
-        # each count reads one column of the base projection, so the plan stays linear
-        for i in range(len(columns)):
-            shared = (base.groupBy(F.col(f"c{i}").alias(f"_k{i}"))
-                      .agg((F.count(F.lit(1)) > 1).alias(f"s{i}")))
-            projected = projected.join(shared, F.col(f"c{i}").eqNullSafe(F.col(f"_k{i}")),
-                                       "left").drop(f"_k{i}")
-    projected = _spread(projected)
+    projected = _spread(df.select(exprs))
     if persist:
         projected = projected.persist(StorageLevel.MEMORY_AND_DISK)
     types = {f.name: f.dataType for f in projected.schema.fields}
     rhs_dtypes = {i: types[f"v{i}"] for i, c in enumerate(columns) if c in rhs_values}
-    prep = Prepared(projected, columns, [fields[c].dataType for c in columns], rhs_dtypes,
-                    list(by), shared_flags=flag_shared)
-    if text:
-        prep.encoded = _one_to_one_hashes(projected, text)
-    return prep
+    return Prepared(projected, columns, [fields[c].dataType for c in columns], rhs_dtypes, list(by))
+
+
+def _flat(name: str, dtype: T.DataType) -> Column:
+    """The column itself, or JSON text for nested values, whose hash would skip inner NULLs."""
+    value = F.col(f"`{name}`")
+    if isinstance(dtype, (T.ArrayType, T.StructType)):
+        text = F.to_json(F.struct(value.alias("v")), {"ignoreNullFields": "false"})
+        return F.when(value.isNotNull(), text)
+    return value
 
 
 def _spread(projected: DataFrame) -> DataFrame:
@@ -163,46 +134,36 @@ def _spread(projected: DataFrame) -> DataFrame:
     return projected.repartition(int(partitions))
 
 
-def _one_to_one_hashes(projected: DataFrame, text: Sequence[int]) -> frozenset:
-    """Text columns whose hash has as many distinct values as the column itself."""
-    sets = [[f"c{i}"] for i in text] + [[f"h{i}"] for i in text]
-    cols = [f"c{i}" for i in text] + [f"h{i}" for i in text]
-    counts = {}
-    grouped = projected.groupingSets(sets, *cols).agg(F.grouping_id().alias("gid"))
-    width = len(cols)
-    for row in grouped.groupBy("gid").count().collect():
-        present = [cols[p] for p in range(width) if not (row["gid"] >> (width - 1 - p)) & 1]
-        counts[present[0]] = row["count"]
-    return frozenset(i for i in text if counts.get(f"c{i}", 0) == counts.get(f"h{i}", 0))
-
-
 def _batches(items: list, size: int) -> Iterable[list]:
     for i in range(0, len(items), size):
         yield items[i:i + size]
 
 
-def _grouping_sets(prep: Prepared, sets: Sequence[tuple[int, ...]]):
-    """GROUPING SETS over ``sets`` (each also split by the ``by`` columns).
-
-    Returns the grouped data, the columns used and a set -> ``grouping_id()`` map.
-    """
-    used = sorted({i for s in sets for i in s})
-    width = len(used)
-    gid_of = {}
-    for s in sets:
-        bits = 0
-        for pos, i in enumerate(used):
-            if i not in s:
-                bits |= 1 << (width - 1 - pos)
-        gid_of[s] = bits
-    by = prep.by_cols
-    grouped = prep.df.groupingSets([by + [prep.col(i) for i in s] for s in sets],
-                                   *by, *[prep.col(i) for i in used])
-    return grouped, used, gid_of
+def _codes(columns: Sequence[str], salt: int) -> Column:
+    """One 64-bit code per column, NULL for NULL."""
+    return F.array(*[F.when(F.col(c).isNotNull(), F.xxhash64(F.lit(salt), F.col(c)))
+                     for c in columns])
 
 
-def _union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+def _rows_by_set(prep: Prepared, sets: Sequence[tuple[int, ...]], one_in: int = 1,
+                 rhs_of: dict | None = None, carry: Sequence[Column] = ()) -> DataFrame:
+    """Every row once per column set: ``sid`` (place in ``sets``), the ``by`` columns, the
+    key ``k1, k2`` of the row's values in the set, ``rhs`` (``rhs_of`` the set) and ``carry``.
+    """
+    spec = json.dumps([{"sid": n, "cols": list(s), "rhs": sorted((rhs_of or {}).get(s, ()))}
+                       for n, s in enumerate(sets)])
+    keys = [f"c{i}" for i in range(len(prep.names))]
+    rows = prep.df.select(*prep.by_cols, *carry, _codes(keys, 1).alias("_p"), _codes(keys, 2).alias("_q"))
+    rows = rows.select("*", F.explode(F.from_json(F.lit(spec), _SETS_TYPE)).alias("_s"))
+
+    def key(codes: str) -> Column:
+        # a set shorter than the longest one reads NULL codes past its end
+        return F.xxhash64(*[F.coalesce(F.get(F.col(codes), F.get("_s.cols", F.lit(j))), F.lit(0))
+                            for j in range(max(map(len, sets)))])
+    if one_in > 1:
+        rows = rows.where(F.pmod(key("_p"), F.lit(one_in)) == 0)
+    return rows.select(F.col("_s.sid").alias("sid"), key("_p").alias("k1"), key("_q").alias("k2"),
+                       F.col("_s.rhs").alias("rhs"), *[c for c in rows.columns if c not in ("_p", "_q", "_s")])
 
 
 # --------------------------------------------------------------------------- count plan
@@ -211,229 +172,108 @@ def group_counts(prep: Prepared, sets: Sequence[tuple[int, ...]],
                  sets_per_batch: int = DEFAULT_SETS_PER_BATCH) -> dict:
     """Number of distinct value combinations of every column set in ``sets``.
 
-    NULL is a value and NaN equals NaN (Spark normalises floating keys).
     Sets absent from the result (empty input) have zero groups.  With ``by``
     columns the keys are ``(set, by values)`` and only present values appear.
     """
-    sets = sorted(set(sets), key=lambda s: (len(s), s))
-    if not sets:
-        return {}
-    frames, lookup = [], {}
     by = prep.by_cols
-    for b, batch in enumerate(_batches(sets, sets_per_batch)):
-        grouped, _, gid_of = _grouping_sets(prep, batch)
-        per_group = grouped.agg(F.grouping_id().alias("gid"))
-        frames.append(per_group.groupBy("gid", *by).count().withColumn("batch", F.lit(b)))
-        for s, g in gid_of.items():
-            lookup[(b, g)] = s
+    sets = sorted(set(sets), key=lambda s: (len(s), s))
     counts = {} if by else {s: 0 for s in sets}
-    for row in _union_all(frames).collect():
-        s = lookup[(row["batch"], row["gid"])]
-        key = (s, tuple(row[c] for c in by)) if by else s
-        counts[key] = row["count"]
+    for batch in _batches(sets, sets_per_batch):
+        groups = _rows_by_set(prep, batch).select("sid", *by, "k1", "k2").distinct()
+        for row in groups.groupBy("sid", *by).count().collect():
+            s = batch[row["sid"]]
+            counts[(s, tuple(row[c] for c in by)) if by else s] = row["count"]
     return counts
 
 
-def count_plan(prep: Prepared, candidates: Sequence[Candidate], known_counts: dict | None = None,
-               sets_per_batch: int = DEFAULT_SETS_PER_BATCH) -> tuple[dict[Candidate, dict], dict]:
-    """Exact test with NULL as a value: ``X -> A`` holds iff ``|X| == |X + A|``.
-
-    Returns per-candidate stats and the updated cache of group counts, so a
-    level-wise search reuses the ``X + A`` counts of one level as the ``X``
-    counts of the next.
-    """
-    cache = dict(known_counts or {})
-    need = set()
-    for lhs, rhs in candidates:
-        need.add(lhs)
-        need.add(tuple(sorted(lhs + (rhs,))))
-    missing = [s for s in need if s not in cache]
-    cache.update(group_counts(prep, missing, sets_per_batch))
-    out = {}
+def _rhs_by_set(candidates: Iterable[Candidate]) -> dict[tuple[int, ...], set[int]]:
+    by_set: dict[tuple[int, ...], set[int]] = {}
     for lhs, rhs in candidates:
-        gx = cache[lhs]
-        gxa = cache[tuple(sorted(lhs + (rhs,)))]
-        out[(lhs, rhs)] = {"groups": gx, "failing": None, "holds": gx == gxa,
-                           "combinations": gxa, "exact_fail": 0 if gx == gxa else 1}
-    return out, cache
+        by_set.setdefault(lhs, set()).add(rhs)
+    return by_set
 
 
 # ------------------------------------------------------------------------ extremes plan
 
 def extremes_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: Criterion,
-                  sets_per_batch: int = DEFAULT_SETS_PER_BATCH,
-                  with_metric: bool = False) -> dict[Candidate, dict]:
+                  sets_per_batch: int = DEFAULT_SETS_PER_BATCH, with_metric: bool = False,
+                  one_in: int = 1) -> dict[Candidate, dict]:
     """Per group ``min``, ``max``, non-NULL count and row count of each RHS.
 
     Reduced per candidate to ``groups`` (number of groups), ``failing`` (groups
-    failing the criterion) and, when asked, ``metric`` (the largest per-group
-    metric, such as the spread).
+    failing the criterion), ``exact_fail`` (groups with several values) and, when
+    asked, ``metric`` (the largest per-group metric, such as the spread).
+    A criterion with a test of its own on the group's values adds that aggregate.
     """
-    by_set: dict[tuple[int, ...], set[int]] = {}
-    for lhs, rhs in candidates:
-        by_set.setdefault(lhs, set()).add(rhs)
-    sets = sorted(by_set, key=lambda s: (len(s), s))
-    rhs_cols = sorted({r for _, r in candidates})
-    frames, lookup = [], {}
-    strip = prep.shared_flags and not with_metric
-    for b, batch in enumerate(_batches(sets, sets_per_batch)):
-        if strip:
-            per_group, gid_of = _shared_group_extremes(prep, batch, rhs_cols)
-        else:
-            grouped, _, gid_of = _grouping_sets(prep, batch)
-            aggs = [F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("rows")]
-            for r in rhs_cols:
-                c = F.col(prep.rhs_col(r))
-                aggs += [F.min(c).alias(f"lo{r}"), F.max(c).alias(f"hi{r}"),
-                         F.count(c).alias(f"nn{r}")]
-            per_group = grouped.agg(*aggs)
-        reduced = [F.count(F.lit(1)).alias("groups")]
-        for r in rhs_cols:
-            lo, hi, nn = F.col(f"lo{r}"), F.col(f"hi{r}"), F.col(f"nn{r}")
-            ok = criterion.extremes_pass(lo, hi, nn, F.col("rows"), prep.rhs_dtype(r),
-                                         prep.names[r])
+    by_set = _rhs_by_set(candidates)
+    out = {c: {"groups": 0, "failing": 0, "metric": None, "exact_fail": 0} for c in candidates}
+    for batch in _batches(sorted(by_set, key=lambda s: (len(s), s)), sets_per_batch):
+        wanted = sorted({r for s in batch for r in by_set[s]})
+        rows = _rows_by_set(prep, batch, one_in, carry=[prep.comparable(r).alias(f"r{r}") for r in wanted]
+                            + [F.col(prep.rhs_col(r)).alias(f"raw{r}") for r in wanted
+                               if criterion.value_aggregate(F.lit(None)) is not None])
+        aggs, reduced = [F.count(F.lit(1)).alias("rows")], [F.count(F.lit(1)).alias("groups")]
+        for r in wanted:
+            c, lo, hi, nn = F.col(f"r{r}"), F.col(f"lo{r}"), F.col(f"hi{r}"), F.col(f"nn{r}")
+            aggs += [F.min(c).alias(f"lo{r}"), F.max(c).alias(f"hi{r}"), F.count(c).alias(f"nn{r}")]
+            own = criterion.value_aggregate(F.col(f"raw{r}"))
+            if own is not None:
+                aggs.append(own.alias(f"own{r}"))
+                ok = F.coalesce(F.col(f"own{r}"), F.lit(False))
+            else:
+                ok = criterion.extremes_pass(lo, hi, nn, F.col("rows"), prep.rhs_dtype(r), prep.names[r])
             reduced.append(F.count_if(~ok).alias(f"fail{r}"))
-            if prep.partition_fact_ok(r):
+            if not prep.overridden(r):
                 one_value = lo.eqNullSafe(hi) & ((nn == 0) | (nn == F.col("rows")))
                 reduced.append(F.count_if(~one_value).alias(f"split{r}"))
             if with_metric:
                 m = criterion.extremes_metric(lo, hi, prep.rhs_dtype(r), prep.names[r])
                 reduced.append(F.max(m).alias(f"metric{r}"))
-        frames.append(per_group.groupBy("gid").agg(*reduced).withColumn("batch", F.lit(b)))
-        for s, g in gid_of.items():
-            lookup[(b, g)] = s
-    rows_by_set: dict[tuple[int, ...], dict] = {}
-    if frames:
-        for row in _union_all(frames).collect():
-            rows_by_set[lookup[(row["batch"], row["gid"])]] = row.asDict()
-    out = {}
-    for lhs, rhs in candidates:
-        row = rows_by_set.get(lhs)
-        if row is None:  # no rows at all: nothing refutes the candidate
-            out[(lhs, rhs)] = {"groups": 0, "failing": 0, "metric": None, "exact_fail": 0}
-        else:
-            out[(lhs, rhs)] = {"groups": row["groups"], "failing": row[f"fail{rhs}"],
-                               "metric": row.get(f"metric{rhs}"),
-                               "exact_fail": row.get(f"split{rhs}")}
+        for row in rows.groupBy("sid", "k1", "k2").agg(*aggs).groupBy("sid").agg(*reduced).collect():
+            row = row.asDict()
+            lhs = batch[row["sid"]]
+            for r in by_set[lhs]:
+                out[(lhs, r)] = {"groups": row["groups"], "failing": row[f"fail{r}"],
+                                 "metric": row.get(f"metric{r}"), "exact_fail": row.get(f"split{r}")}
     return out
 
 
-def _shared_group_extremes(prep: Prepared, batch: Sequence[tuple[int, ...]], rhs_cols):
-    """Per-group extremes of the groups that can hold more than one row.
-
-    Each row is emitted once per set of the batch whose columns all have a
-    shared value in the row (``s<i>`` flags); the key holds the set's columns
-    and NULL elsewhere, like ``GROUPING SETS``, with a set id in place of
-    ``grouping_id()``.  Groups left out have one row and pass every test.
-    """
-    used = sorted({i for s in batch for i in s})
-    types = {f.name: f.dataType for f in prep.df.schema.fields}
-    width = len(used)
-    gid_of, structs = {}, []
-    for s in batch:
-        gid = sum(1 << (width - 1 - p) for p, i in enumerate(used) if i not in s)
-        gid_of[s] = gid
-        keep = reduce(lambda a, b: a & b, [F.coalesce(F.col(f"s{i}"), F.lit(False)) for i in s])
-        key = [(F.col(prep.col(i)) if i in s else F.lit(None).cast(types[prep.col(i)]))
-               .alias(prep.col(i)) for i in used]
-        structs.append(F.when(keep, F.struct(F.lit(gid).cast("long").alias("gid"), *key)))
-    rows = prep.df.select(F.explode(F.array_compact(F.array(*structs))).alias("_g"),
-                          *[F.col(prep.rhs_col(r)).alias(f"r{r}") for r in rhs_cols])
-    rows = rows.select("_g.*", *[f"r{r}" for r in rhs_cols])
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for r in rhs_cols:
-        c = F.col(f"r{r}")
-        aggs += [F.min(c).alias(f"lo{r}"), F.max(c).alias(f"hi{r}"), F.count(c).alias(f"nn{r}")]
-    return rows.groupBy("gid", *[prep.col(i) for i in used]).agg(*aggs), gid_of
-
-
-def _set_rows(prep: Prepared, batch, keep_of, values=()):
-    """Rows emitted once per set of ``batch`` where ``keep_of(set)`` holds.
-
-    The key holds the set's columns and NULL elsewhere, like ``GROUPING SETS``,
-    with the set's ``grouping_id()`` value as ``gid``.
-    """
-    used = sorted({i for s in batch for i in s})
-    types = {f.name: f.dataType for f in prep.df.schema.fields}
-    width = len(used)
-    gid_of, structs = {}, []
-    for s in batch:
-        gid = sum(1 << (width - 1 - p) for p, i in enumerate(used) if i not in s)
-        gid_of[s] = gid
-        key = [(F.col(prep.col(i)) if i in s else F.lit(None).cast(types[prep.col(i)]))
-               .alias(prep.col(i)) for i in used]
-        structs.append(F.when(keep_of(s), F.struct(F.lit(gid).cast("long").alias("gid"), *key)))
-    rows = prep.df.select(F.explode(F.array_compact(F.array(*structs))).alias("_g"), *values)
-    return rows.select("_g.*", *[v for v in rows.columns if v != "_g"]), used, gid_of
-
-
-def _shared_group_counts(prep: Prepared, batch: Sequence[tuple[int, ...]]):
-    """Value-combination counts of every set ``X + [A]``, leaving out rows alone in
-    their ``X`` group for every ``A`` of the set: rows with two or more values
-    that occur nowhere else among the set's columns."""
-    def keep(s):
-        unshared = [F.when(F.coalesce(F.col(f"s{i}"), F.lit(False)), 0).otherwise(1) for i in s]
-        return reduce(lambda a, b: a + b, unshared) <= 1
-    rows, used, gid_of = _set_rows(prep, batch, keep)
-    counts = rows.groupBy("gid", *[prep.col(i) for i in used]).agg(F.count(F.lit(1)).alias("n"))
-    return counts, gid_of
-
-
 # ----------------------------------------------------------------------- frequency plan
 
 def frequency_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: Criterion,
-                   sets_per_batch: int = DEFAULT_SETS_PER_BATCH) -> dict[Candidate, dict]:
+                   sets_per_batch: int = DEFAULT_SETS_PER_BATCH,
+                   one_in: int = 1) -> dict[Candidate, dict]:
     """Per group, the row count of every distinct RHS value.
 
-    1. ``GROUPING SETS`` over every distinct ``X + [A]`` counts rows per value
-       combination; one set serves each of its columns as RHS.
-    2. A broadcast join to the candidate table (one row per candidate, a size
-       known on the driver) fans each count row out to the candidates using its
-       set, and blanks the RHS column.
-    3. Group by candidate and the remaining key columns: ``top = max(n)``,
-       ``total = sum(n)``, the number of distinct values, and the criterion's
-       group verdict.
-    4. Group by candidate for the reduced statistics.
+    1. Each row is emitted once per candidate with the key of its group and a
+       128-bit code of its RHS value; rows are counted per value.
+    2. Group by candidate and key: ``top = max(n)``, ``total = sum(n)``, the number
+       of distinct values, and the criterion's group verdict.
+    3. Group by candidate for the reduced statistics.
 
     With ``by`` columns the result is keyed by ``(candidate, by values)``.
     """
-    spark = prep.df.sparkSession
     by = prep.by_cols
-    uses: dict[tuple[int, ...], list[tuple[int, Candidate]]] = {}
-    cand_list = list(dict.fromkeys(candidates))
-    for cid, (lhs, rhs) in enumerate(cand_list):
-        uses.setdefault(tuple(sorted(lhs + (rhs,))), []).append((cid, (lhs, rhs)))
-    sets = sorted(uses, key=lambda s: (len(s), s))
-    frames = []
-    strip = prep.shared_flags and criterion.single_row_groups_pass
-    for b, batch in enumerate(_batches(sets, sets_per_batch)):
-        if strip:
-            counts, gid_of = _shared_group_counts(prep, batch)
-            used = sorted({i for s in batch for i in s})
-        else:
-            grouped, used, gid_of = _grouping_sets(prep, batch)
-            counts = grouped.agg(F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n"))
-        link = spark.createDataFrame(
-            [(gid_of[s], cid, cand[1]) for s in batch for cid, cand in uses[s]],
-            "gid long, cid int, rhs int")
-        fanned = counts.join(F.broadcast(link), "gid")
-        rhs = F.col("rhs")
-        keys = [F.when(rhs == i, F.lit(None)).otherwise(F.col(prep.col(i))).alias(prep.col(i))
-                for i in used]
-        is_null = reduce(lambda acc, i: acc.when(rhs == i, F.col(prep.col(i)).isNull()),
-                         used[1:], F.when(rhs == used[0], F.col(prep.col(used[0])).isNull()))
-        fanned = fanned.select("cid", *by, "n", is_null.alias("value_is_null"), *keys)
-        custom = criterion.custom_aggregate(F.col("n"), F.col("value_is_null"))
-        group_aggs = [F.max("n").alias("top"), F.sum("n").alias("total"),
-                      F.count(F.lit(1)).alias("values"),
-                      F.count_if(~F.col("value_is_null")).alias("non_null_values")]
-        if custom is not None:
-            group_aggs.append(custom.alias("custom"))
-        per_group = fanned.groupBy("cid", *by, *[prep.col(i) for i in used]).agg(*group_aggs)
-        ok = criterion.frequency_pass(F.col("top"), F.col("total"), F.col("values"),
-                                      F.col("non_null_values"),
-                                      F.col("custom") if custom is not None else None)
-        frames.append(per_group.groupBy("cid", *by).agg(
+    by_set = _rhs_by_set(candidates)
+    checks = criterion.frequency_checks(F.col("top"), F.col("total"))
+    out = {} if by else {c: {"groups": 0, "failing": 0, "sum_top": 0, "total": 0, "min_share": None,
+                             "max_values": 0, "exact_fail": 0, **dict.fromkeys(checks, 0)}
+                         for c in candidates}
+    tested = [prep.rhs_col(i) for i in range(len(prep.names))]
+    custom = criterion.custom_aggregate(F.col("n"), F.col("v1").isNull())
+    group_aggs = [F.max("n").alias("top"), F.sum("n").alias("total"),
+                  F.count(F.lit(1)).alias("values"), F.count("v1").alias("non_null_values")]
+    if custom is not None:
+        group_aggs.append(custom.alias("custom"))
+    ok = criterion.frequency_pass(F.col("top"), F.col("total"), F.col("values"), F.col("non_null_values"),
+                                  F.col("custom") if custom is not None else None)
+    for batch in _batches(sorted(by_set, key=lambda s: (len(s), s)), sets_per_batch):
+        rows = _rows_by_set(prep, batch, one_in, by_set, [_codes(tested, 1).alias("_v"), _codes(tested, 2).alias("_w")])
+        rows = rows.select("sid", *by, "k1", "k2", "_v", "_w", F.explode("rhs").alias("r"))
+        group = ["sid", "r", *by, "k1", "k2"]
+        counts = (rows.select(*group, F.get("_v", F.col("r")).alias("v1"), F.get("_w", F.col("r")).alias("v2"))
+                  .groupBy(*group, "v1", "v2").agg(F.count(F.lit(1)).alias("n")))
+        stats = counts.groupBy(*group).agg(*group_aggs).groupBy("sid", "r", *by).agg(
             F.count(F.lit(1)).alias("groups"),
             F.count_if(~ok).alias("failing"),
             F.sum("top").alias("sum_top"),
@@ -441,25 +281,11 @@ def frequency_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: C
             F.min(F.col("top") / F.col("total")).alias("min_share"),
             F.max("values").alias("max_values"),
             F.count_if(F.col("values") > 1).alias("exact_fail"),
-            *[F.count_if(~check).alias(name) for name, check in
-              criterion.frequency_checks(F.col("top"), F.col("total")).items()],
-        ))
-    stats = {}
-    if frames:
-        for row in _union_all(frames).collect():
-            if by:
-                stats[(cand_list[row["cid"]], tuple(row[c] for c in by))] = row.asDict()
-            else:
-                stats[row["cid"]] = row.asDict()
-    if by:
-        return stats
-    out = {}
-    for cid, cand in enumerate(cand_list):
-        row = stats.get(cid)
-        if row is None:
-            out[cand] = {"groups": 0, "failing": 0, "sum_top": 0, "total": 0,
-                         "min_share": None, "max_values": 0, "exact_fail": 0,
-                         **dict.fromkeys(criterion.frequency_checks(F.lit(0), F.lit(0)), 0)}
-        else:
-            out[cand] = row
+            *[F.count_if(~check).alias(name) for name, check in checks.items()])
+        for row in stats.collect():
+            cand = (batch[row["sid"]], row["r"])
+            found = row.asDict()
+            if prep.overridden(row["r"]):
+                found["exact_fail"] = None
+            out[(cand, tuple(row[c] for c in by)) if by else cand] = found
     return out

@@ -5,7 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from fdscope import Delta, Soft, validate
+from fdscope import Delta, Exact, Soft, discover, validate
 from fdscope.jobs.catalog import upsert_catalog
 from fdscope.session import work_path
 from fdscope.sources.months import write_months
@@ -47,3 +47,17 @@ def test_a_month_is_replaced_as_a_whole(spark):
     write_months(rows, path)
     write_months(rows.where("month = '2021-02' and id < 95"), path)
     assert spark.read.parquet(path).count() == 95
+
+
+def test_a_stopped_search_resumes_and_refuses_other_parameters(spark):
+    rows = [(i % 6, i % 3, i % 4, (i * 7) % 5) for i in range(48)]
+    df = spark.createDataFrame(rows, "a int, b int, c int, d int")
+    folder = work_path(spark, "test_levels", uuid.uuid4().hex)
+    whole = sorted(map(tuple, discover(df, Exact()).collect()))
+    discover(df, Exact(), state_dir=folder, max_lhs=1)
+    # the first level comes from the folder: rows that would refute it are not read again
+    assert sorted(map(tuple, discover(df, Exact(), state_dir=folder).collect())) == whole
+    assert sorted(map(tuple, discover(df.limit(0), Exact(), state_dir=folder).collect())) == whole
+    for criterion, columns in ((Delta(0.1), None), (Exact(), ["a", "b", "c"])):
+        with pytest.raises(ValueError):
+            discover(df, criterion, columns, state_dir=folder)

@@ -8,6 +8,8 @@ from fdscope import Custom, Delta, Exact, Soft, discover, validate
 from fdscope.plans.keys import minimal_keys
 from pyspark.sql import functions as F
 
+from .brute import minimal
+
 
 def holds(df, lhs, rhs, criterion):
     row = validate(df, [(lhs, rhs)], criterion).collect()[0]
@@ -146,3 +148,44 @@ def test_batches_over_one_projection_match_single_validation(spark):
     for cands, crit, res in ((exact, Exact(), got[0]), (delta, Delta(0.1), got[1])):
         single = {(r.lhs, r.rhs): r.holds for r in validate(df, cands, crit).collect()}
         assert res == single
+
+
+def test_custom_test_of_the_values_matches_delta(spark):
+    rows = [(i % 4, i % 3, (i % 4) * 10 + (i % 2) * 0.5, i % 7) for i in range(40)] + [(9, 9, None, None)]
+    df = spark.createDataFrame(rows, "a int, b int, v double, w int")
+    in_range = Custom("range", values=lambda a: F.coalesce(F.max(a) - F.min(a) <= 0.5, F.lit(True)))
+    wanted = {(r.lhs, r.rhs) for r in discover(df, Delta(0.5)).collect()}
+    assert wanted and {(r.lhs, r.rhs) for r in discover(df, in_range).collect()} == wanted
+
+
+def test_nested_values_keep_inner_nulls_apart(spark):
+    df = spark.createDataFrame([([None, 1], 1), ([1, None], 2), ([1], 3)], "k array<int>, v int")
+    assert holds(df, ["k"], "v", Exact()) and holds(df, ["v"], "k", Exact())
+
+
+def test_null_and_value_swapped_between_columns_are_two_groups(spark):
+    df = spark.createDataFrame([(None, 5, 1), (5, None, 2)], "a int, b int, v int")
+    assert holds(df, ["a", "b"], "v", Exact())
+
+
+def test_search_of_an_unordered_limit(spark):
+    df = spark.range(1000).selectExpr("id % 10 as a", "id % 10 + 1 as b", "id % 7 as c").limit(500)
+    assert {("a", "b"), ("b", "a")} <= {(r.lhs, r.rhs) for r in discover(df, Exact()).collect()}
+
+
+def test_preparing_a_table_scans_it_once_without_joins(spark, data_dir):
+    from fdscope.plans.evidence import prepare
+    for table in ("readings", "station_hours"):
+        prep = prepare(spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet"), persist=False)
+        plan = prep.df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1 and "Join" not in plan and "Aggregate" not in plan
+
+
+def test_twin_columns_give_the_same_results_as_plain_validation(spark):
+    # code and id name the same thing, so searches test only one of them
+    rows = [(i % 6, f"s{i % 6}", i % 4, (i % 6) * (i % 4) % 5, i % 2) for i in range(48)]
+    df = spark.createDataFrame(rows, "id int, code string, h int, v int, w int")
+    from fdscope.plans.discovery import all_candidates
+    every = {(r.lhs, r.rhs) for r in validate(df, all_candidates(df.columns), Exact()).collect() if r.holds}
+    assert {(r.lhs, r.rhs) for r in discover(df, Exact()).collect()} == minimal(every)
+    assert {(r.lhs, r.rhs) for r in discover(df, Exact(), minimal=False).collect()} == every
