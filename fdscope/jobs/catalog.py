@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 from ..plans.criteria import Delta, Exact, Soft
 from ..plans.discovery import _hadoop_path, check_parameters, discover, path_exists
 from ..plans.results import report_lines, write_report
-from ..session import input_key, work_path
-from ..sources.tables import read_parquet_table, table_path
+from ..session import input_key, location_key, work_path
+from ..sources.csv import read_csv_inferred, read_csv_strings
+from ..sources.tables import read_table, table_path
 from .discovery import MEASUREMENTS, minimal_exact_fds, readings
 
 CATALOG_SCHEMA = T.StructType([
@@ -90,7 +91,7 @@ def upsert_catalog(found: DataFrame, catalog_dir: str, run: int, target: str) ->
 def dependency_catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog of minimal exact dependencies after a first-half-year run and a full run."""
     df = readings(spark, base_dir)
-    catalog_dir = work_path(spark, "dependency_catalog", input_key(df))
+    catalog_dir = work_path(spark, "dependency_catalog", location_key(base_dir))
     first = discover(df.where(F.col("file_month") <= FIRST_RUN_LAST_MONTH), Exact(), MEASUREMENTS)
     upsert_catalog(first, catalog_dir, 1, "readings")
     second = discover(df, Exact(), MEASUREMENTS)
@@ -111,7 +112,7 @@ def discovery_resume_after_stop(spark: SparkSession, base_dir: str) -> DataFrame
 def fd_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Minimal exact dependencies of the readings as ``a,b -> c`` lines, kept as a report."""
     lines = report_lines(minimal_exact_fds(spark, base_dir))
-    path = work_path(spark, "reports", input_key(readings(spark, base_dir)), "minimal_exact")
+    path = work_path(spark, "reports", location_key(base_dir), "minimal_exact")
     write_report(lines, path, none_message="no dependency found")
     return spark.read.text(f"{path}/lines").select(F.col("value").alias("dependency"))
 
@@ -119,12 +120,24 @@ def fd_report(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ entry point
 
 KINDS = ("exact", "soft", "soft_global", "delta")
+#: how the entry job reads its table: files by path, or a catalog table by name
+READERS = {
+    "parquet": lambda spark, path: spark.read.parquet(path),
+    "csv": read_csv_inferred,
+    "csv_text": read_csv_strings,
+    "table": read_table,
+}
 
 
 def run_discovery_job(spark: SparkSession, table: str, output_dir: str, kind: str = "exact",
                       columns: Sequence[str] | None = None, max_lhs: int = 3,
-                      tau: float = 0.8, delta: float = 0.1, nulls: str = "value") -> DataFrame:
-    """Validate parameters, run one search over the Parquet ``table`` and write its results.
+                      tau: float = 0.8, delta: float = 0.1, nulls: str = "value",
+                      source: str = "parquet") -> DataFrame:
+    """Validate parameters, run one search over ``table`` and write its results.
+
+    ``source`` says what ``table`` is: the path of ``parquet`` files, of a ``csv``
+    export with inferred types or of one read as text (``csv_text``), or the name
+    of a catalog ``table``.
 
     Writes ``<output_dir>/dependencies`` (Parquet, replacing an earlier run)
     and ``<output_dir>/report`` (text lines and a count line).  Parameters are
@@ -132,6 +145,8 @@ def run_discovery_job(spark: SparkSession, table: str, output_dir: str, kind: st
     """
     if kind not in KINDS:
         raise ValueError(f"kind must be one of {KINDS}, not {kind!r}")
+    if source not in READERS:
+        raise ValueError(f"source must be one of {tuple(READERS)}, not {source!r}")
     if kind in ("soft", "soft_global") and not (0 < tau <= 1):
         raise ValueError(f"tau must lie in (0, 1], not {tau}")
     if kind == "delta" and delta < 0:
@@ -139,7 +154,7 @@ def run_discovery_job(spark: SparkSession, table: str, output_dir: str, kind: st
     criterion = {"exact": lambda: Exact(nulls), "soft": lambda: Soft(tau),
                  "soft_global": lambda: Soft(tau, scope="table"),
                  "delta": lambda: Delta(delta)}[kind]()
-    df = spark.read.parquet(table)
+    df = READERS[source](spark, table)
     columns = check_parameters(df, columns, criterion, 1, max_lhs)
     deps = discover(df, criterion, columns, max_lhs=max_lhs)
     deps.write.mode("overwrite").parquet(f"{output_dir}/dependencies")
@@ -151,7 +166,7 @@ def run_discovery_job(spark: SparkSession, table: str, output_dir: str, kind: st
 def discovery_entry_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The entry job run with table readings, kind exact and up to three determining columns."""
     table = table_path(base_dir, "readings")
-    out = work_path(spark, "entry_job", input_key(spark.read.parquet(table)))
+    out = work_path(spark, "entry_job", location_key(base_dir))
     return run_discovery_job(spark, table, out, kind="exact", columns=MEASUREMENTS, max_lhs=3)
 
 
@@ -161,6 +176,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     ap.add_argument("table")
     ap.add_argument("output")
     ap.add_argument("--kind", default="exact", choices=KINDS)
+    ap.add_argument("--source", default="parquet", choices=tuple(READERS))
     ap.add_argument("--columns", default=None, help="comma-separated columns (default: all)")
     ap.add_argument("--max-lhs", type=int, default=3)
     ap.add_argument("--tau", type=float, default=0.8)
@@ -170,7 +186,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("fdscope-discovery").getOrCreate()
     cols = args.columns.split(",") if args.columns else None
     deps = run_discovery_job(spark, args.table, args.output, args.kind, cols, args.max_lhs,
-                             args.tau, args.delta, args.nulls)
+                             args.tau, args.delta, args.nulls, args.source)
     print(f"{deps.count()} dependencies written to {args.output}")
     return 0
 

@@ -1,7 +1,7 @@
 """Loading, cleaning, typing and profiling jobs over the sensor exports.
 
 Jobs that keep a table write it under the session's shared folder
-(``spark.checkpoint.dir``), in a sub-folder keyed by the input files, and
+(``spark.checkpoint.dir``), in a sub-folder keyed by the table folder, and
 return the table read back.
 """
 
@@ -14,7 +14,7 @@ from ..operators import cleaning, profile
 from ..plans.criteria import Exact
 from ..plans.discovery import discover
 from ..plans.results import report_lines, write_report
-from ..session import input_key, work_path
+from ..session import location_key, work_path
 from ..sources import months as monthly
 from ..sources.tables import read_parquet_table, register_table, read_table
 from .discovery import MEASUREMENTS, readings, readings_text
@@ -107,7 +107,7 @@ def approx_group_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def incomplete_rows_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Split the readings into a clean table and a quarantine naming the missing columns."""
     df = readings(spark, base_dir)
-    base = work_path(spark, "quarantine", input_key(df))
+    base = work_path(spark, "quarantine", location_key(base_dir))
     cleaning.drop_incomplete_rows(df).write.mode("overwrite").parquet(f"{base}/clean")
     (cleaning.incomplete_rows(df, ["_c0", "file_month"])
      .write.mode("overwrite").parquet(f"{base}/incomplete"))
@@ -117,7 +117,7 @@ def incomplete_rows_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def month_readings_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load one monthly file, clean it and keep it as a table."""
     df = readings(spark, base_dir)
-    path = work_path(spark, "months", input_key(df), f"month={EXAMPLE_MONTH}")
+    path = work_path(spark, "months", location_key(base_dir), f"month={EXAMPLE_MONTH}")
     cleaned = monthly.clean_month(monthly.month_rows(df, EXAMPLE_MONTH), EXAMPLE_MONTH)
     cleaned.drop("month").write.mode("overwrite").parquet(path)
     return (spark.read.parquet(path).withColumn("month", F.lit(EXAMPLE_MONTH))
@@ -125,11 +125,15 @@ def month_readings_clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def all_months_clean_union(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean every monthly file and keep them as one table partitioned by month."""
+    """Clean every monthly file and keep them as one table partitioned by month.
+
+    The table persists between runs; a month delivered again replaces its partition.
+    """
     df = readings(spark, base_dir)
-    path = work_path(spark, "all_months", input_key(df))
+    path = work_path(spark, "all_months", location_key(base_dir))
     monthly.write_months(monthly.clean_month(df), path)
-    return monthly.read_months(spark, path)
+    months = [r[0] for r in df.select("file_month").distinct().collect()]
+    return monthly.read_months(spark, path, months)
 
 
 def exhaustive_exact_fds_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -140,7 +144,7 @@ def exhaustive_exact_fds_month(spark: SparkSession, base_dir: str) -> DataFrame:
     deps = deps.select("lhs", "rhs", "lhs_size",
                        F.concat_ws(" -> ", "lhs", "rhs").alias("dependency"))
     write_report(deps.select("dependency"),
-                 work_path(spark, "reports", input_key(df), f"exhaustive_{EXAMPLE_MONTH}"),
+                 work_path(spark, "reports", location_key(base_dir), f"exhaustive_{EXAMPLE_MONTH}"),
                  none_message="no dependency found")
     return deps
 

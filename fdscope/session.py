@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -27,18 +28,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "fdscope", *parts])
 
 
+def location_key(location: str) -> str:
+    """A short key for a table folder: job tables named by it persist while the data change."""
+    return hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:16]
+
+
 def input_key(df: DataFrame) -> str:
-    """A short key naming the files ``df`` reads (paths, sizes, modification times).
+    """A short key naming the file versions that ``df``, one table read from files, reads.
 
-    Job tables that persist between runs (catalogs, finished levels) live under
-    this key, so a run over other or rewritten input never reuses them.
+    Finished search levels live under this key, so a search over rewritten input
+    never reuses them.  Spark lists the files and reads no column of them.
     """
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for f in sorted(df.inputFiles()):
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        st = p.getFileSystem(conf).getFileStatus(p)
-        parts.append(f"{f}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+    meta = F.col("_metadata")
+    files = df.select(F.xxhash64(meta.file_path, meta.file_size, meta.file_modification_time).alias("f"))
+    return format(files.distinct().agg(F.bit_xor("f")).first()[0] or 0, "x").replace("-", "n")

@@ -19,19 +19,21 @@ _TEXT_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
 }
 
 
 def read_csv_inferred(spark: SparkSession, path: str,
-                      timestamp_format: str = EXPORT_TIME_FORMAT) -> DataFrame:
+                      timestamp_format: str = EXPORT_TIME_FORMAT, multi_line: bool = False) -> DataFrame:
     """Read a CSV export with a header, inferring types from the whole file.
 
+    ``multi_line`` allows line breaks inside quoted fields, at the price of one
+    task per file.
+
     Times in ``timestamp_format`` become timestamps without zone; integer
     columns are widened to ``bigint`` so a file's value range never changes
     the schema.
     """
-    df = (spark.read.options(**_TEXT_OPTIONS)
+    df = (spark.read.options(**_TEXT_OPTIONS, multiLine=multi_line)
           .option("inferSchema", "true")
           .option("timestampNTZFormat", timestamp_format)
           .option("timestampFormat", timestamp_format)
@@ -53,14 +55,15 @@ def read_csv_inferred(spark: SparkSession, path: str,
 _EMPTY_MARK = "\u0000empty\u0000"
 
 
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_strings(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read a CSV export with a header, every column as text exactly as written.
 
     An unquoted empty field is NULL and a quoted empty field (``""``) is the
     empty string: the reader maps NULL text and empty text to the same value
-    by default, so quoted empties pass through a marker first.
+    by default, so quoted empties pass through a marker first.  ``multi_line``
+    allows line breaks inside quoted fields, at the price of one task per file.
     """
-    df = (spark.read.options(**_TEXT_OPTIONS).option("inferSchema", "false")
+    df = (spark.read.options(**_TEXT_OPTIONS, multiLine=multi_line).option("inferSchema", "false")
           .option("nullValue", "").option("emptyValue", _EMPTY_MARK).csv(path))
     return df.select([F.when(F.col(f"`{c}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`"))
                       .alias(c) for c in df.columns])
