@@ -356,7 +356,7 @@ def _all_exact_verdicts(prep, columns, by_month: bool):
 def monthly_fd_stability(spark: SparkSession, base_dir: str) -> DataFrame:
     """Minimal exact dependencies of each monthly file, and in how many files each appears.
 
-    One grouping-sets pass split by file computes the group counts of every
+    One pass split by file computes the group counts of every
     column set in every file; verdicts and minimality follow from the counts.
     """
     prep = _readings_prepared(spark, base_dir, by=["file_month"])

@@ -2,7 +2,7 @@
 
 These jobs explain verdicts: which groups break a dependency, what values a
 group holds, how values spread.  Checks over all 56 one-column candidates run
-as one grouping-sets pass per plan, not one query per candidate.
+as one pass per plan, not one query per candidate.
 """
 
 from __future__ import annotations

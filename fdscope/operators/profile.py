@@ -32,7 +32,7 @@ def _sketch_count(hashed) -> object:
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column: NULL and NaN cells, distinct non-NULL values, constant and unique flags.
 
-    Distinct counts come from one grouping-sets pass (a NULL is one group, NaN
+    Distinct counts come from one pass (a NULL is one group, NaN
     one value); NULL/NaN cells and the row count from one plain aggregate.
     """
     columns = list(df.columns if columns is None else columns)
