@@ -53,6 +53,21 @@ def test_main_text_of_pages_of_a_template(spark):
     assert extract_main_text(table.limit(0)).count() == 0
 
 
+def test_elements_that_hold_the_article_are_no_surroundings(spark):
+    long = "A story told in one long line. " * 5
+    column = "<div class=no-sidebar><p>{} {}</p></div><div id=comments><p>{}</p></div><nav>Home</nav>"
+    pages = {
+        "body": "<html><body class=has-sidebar><article><p>{} {}</p></article><aside>More</aside></body></html>",
+        "form": "<form id=page><nav>Home</nav><main><div class=with-banner><p>{} {}</p></div></main></form>",
+        "column": column.replace("{}</p></div><nav>", "I liked this " * 40 + "</p></div><nav>"),
+        "related": "<div class=menu-open><article>{} {}</article><div class=related><article>Next</article></div></div>"}
+    rows = [(f"{name} {i}", f"https://{name}.example/{i}", html.format(i, long))
+            for name, html in pages.items() for i in range(3)]
+    table = spark.createDataFrame(rows, "page_id string, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(table).collect()}
+    assert got == {key: f"{key[-1]} {long.strip()}" for key, *_ in rows}
+
+
 def test_wrapper_folds_repeats_and_marks_options():
     wrapper = page_wrapper("<ul><li>a</li><li>b</li></ul><p>same</p>")
     wrapper.join(page_wrapper("<ul><li>a</li></ul><hr><p>same</p>"))
