@@ -42,7 +42,7 @@ class ItemIndex:
                 for flips in combinations(range(_PART_BITS), n)]
         known: dict[int, set[int]] = defaultdict(set)
         ids, texts = zip(*items) if items else ((), ())
-        for _, _, codes, text in word_codes(pa.array(texts, pa.string())):
+        for first, _, codes, text in word_codes(pa.array(texts, pa.string())):
             for k in range(int(text.max(initial=-1)) + 1):
                 words = codes[text == k]
                 if not len(words):
@@ -50,7 +50,7 @@ class ItemIndex:
                 size = min(shingle_words, len(words))
                 keys, number = shingle_keys(words, size), len(self.ids)
                 value = int(window_prints(keys, len(keys))[0])
-                self.ids.append(ids[k])
+                self.ids.append(ids[first + k])
                 self.shingles.append(Counter(keys.tolist()))
                 self.prints.append(value)
                 known[size].update(keys.tolist())

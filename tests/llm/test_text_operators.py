@@ -6,13 +6,15 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fdscope.llm.decontamination import find_benchmark_passages
+from fdscope.llm import shared
+from fdscope.llm.decontamination import ItemIndex, find_benchmark_passages
 from fdscope.llm.near_duplicates import near_duplicate_groups
 from fdscope.llm.pieces import decode_pieces, encode_pieces
 from fdscope.llm.quality import score_quality
@@ -165,6 +167,14 @@ def test_benchmark_passages_are_found_with_small_edits(spark, docs, empty):
     assert find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_items_keep_their_ids_across_blocks(monkeypatch):
+    monkeypatch.setattr(shared, "BLOCK_BYTES", 500)
+    texts = [prose(600 + i, 20) for i in range(30)]
+    index = ItemIndex([(f"item {i}", t) for i, t in enumerate(texts)], 5, 23)
+    found = [(row, item) for row, item, *_ in index.search(pa.array(texts), 0.99)]
+    assert found == [(i, f"item {i}") for i in range(30)]
+
+
 @pytest.mark.parametrize("score, column, folds, held", [
     (score_quality, "quality", 5, 0), (score_toxicity, "toxic", 3, 1)])
 def test_classifiers_separate_held_out_texts(spark, docs, empty, score, column, folds, held):
