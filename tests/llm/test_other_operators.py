@@ -68,6 +68,22 @@ def test_elements_that_hold_the_article_are_no_surroundings(spark):
     assert got == {key: f"{key[-1]} {long.strip()}" for key, *_ in rows}
 
 
+def test_text_of_the_template_is_left_out(spark):
+    legal = "<div class=legal><p>All rights are with <b>us</b>, as ever</p></div>"
+    post = "<html><body><div class=post><h1>Post {0}</h1><p>Day {0} was long and we walked far</p>{1}</div></body></html>"
+    rows = [(i, f"https://a.example/{i}", post.format(i, legal)) for i in range(5)]
+    rows += [(5, "https://a.example/5", post.format(5, "<blockquote>Only here</blockquote>"))]
+    # copies of one page, and a host with a single page, don't show what the template is
+    rows += [(10 + i, f"https://b.example/{i}", post.format(1, legal)) for i in range(5)]
+    rows += [(20, "https://c.example", post.format(1, legal))]
+    table = spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(3)
+    got = {r.page_id: r.text for r in extract_main_text(table).collect()}
+    text = "Post {0} Day {0} was long and we walked far"
+    whole = text.format(1) + " All rights are with us, as ever"
+    assert got == {i: text.format(i) for i in range(5)} | {5: text.format(5) + " Only here"} | {
+        i: whole for i in [*range(10, 15), 20]}
+
+
 def test_wrapper_folds_repeats_and_marks_options():
     wrapper = page_wrapper("<ul><li>a</li><li>b</li></ul><p>same</p>")
     wrapper.join(page_wrapper("<ul><li>a</li></ul><hr><p>same</p>"))
