@@ -5,7 +5,7 @@ import random
 
 from fdscope.llm.chat import preference_examples
 from fdscope.llm.neighbours import nearest_neighbours
-from fdscope.llm.pages import article_paths, extract_main_text, page_wrapper
+from fdscope.llm.pages import article_paths, extract_main_text, main_text, page_wrapper
 
 
 def test_preferences_share_one_prompt(spark):
@@ -84,6 +84,16 @@ def test_text_of_the_template_is_left_out(spark):
         i: whole for i in [*range(10, 15), 20]}
 
 
+def test_deeply_nested_elements_keep_their_tags():
+    def text(html):
+        return main_text(html, tuple(article_paths(page_wrapper(html))))
+
+    deep = "<div>" * 60
+    assert text(f"{deep}t<b>w</b>o<p>three") == "two three"
+    assert text(f"{deep}<p>before</p><article>the <i>st</i>ory</article>after") == "the story"
+    assert text(deep + "<article>" * 3000 + "story") == "story"
+
+
 def test_wrapper_folds_repeats_and_marks_options():
     wrapper = page_wrapper("<ul><li>a</li><li>b</li></ul><p>same</p>")
     wrapper.join(page_wrapper("<ul><li>a</li></ul><hr><p>same</p>"))
