@@ -118,15 +118,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, *, k: int = 10, tab
     def rank(near: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(near) and len(asked):
-            ids, rows = near["vec_id"].to_numpy(), np.stack(near["embedding"].to_numpy())
+            near = near.sort_values("vec_id")
+            rows = np.stack(near["embedding"].to_numpy())
+            ids, starts = np.unique(near["vec_id"].to_numpy(), return_index=True)
             for query, vector in zip(asked["vec_id"], asked["embedding"]):
                 distance = np.sqrt(((rows - vector) ** 2).sum(axis=1))
+                distance = np.minimum.reduceat(distance, starts)  # the nearest row of each id
                 distance[ids == query] = np.inf
                 order = np.flatnonzero(distance <= np.partition(distance, min(k, len(ids)) - 1)[min(k, len(ids)) - 1])
                 order = order[np.lexsort((ids[order], distance[order]))]
-                order = order[distance[order] < np.inf]
-                out.append(pd.DataFrame({"query_id": query, "vec_id": ids[order], "score": distance[order]})
-                           .drop_duplicates("vec_id").head(k))
+                order = order[distance[order] < np.inf][:k]
+                out.append(pd.DataFrame({"query_id": query, "vec_id": ids[order], "score": distance[order]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     cell = ["table", "bucket", "block", "query_block"]

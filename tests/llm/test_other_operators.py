@@ -126,3 +126,10 @@ def test_neighbours_against_all_distances(spark):
     few = nearest_neighbours(table.where("vec_id < 4"), table.vec_id == 0)
     assert few.count() == 3
     assert nearest_neighbours(table.limit(0), table.vec_id == 0).count() == 0
+
+
+def test_repeated_ids_leave_room_for_other_neighbours(spark):
+    rows = [(i, [100.0, float(i), 0.0, 1.0]) for i in range(12)] + [(1, [100.0, 1.0, 0.0, 1.0])] * 20
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = nearest_neighbours(table, table.vec_id == 0).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(i, float(i)) for i in range(1, 11)]
