@@ -40,8 +40,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without benchmark passages."""
-    return _without(docs, find_benchmark_passages(docs, read_parquet_table(spark, sf_dir, "benchmark")))
+    """Documents without benchmark passages.
+
+    Items of up to four words are common phrases, which only a document of nothing else is dropped for.
+    """
+    benchmark = read_parquet_table(spark, sf_dir, "benchmark")
+    return _without(docs, find_benchmark_passages(docs, benchmark, least_words=5))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,7 +34,9 @@ def similarity(a: Counter, b: Counter) -> float:
 class ItemIndex:
     """Fingerprints of benchmark items by length in words, cut into blocks of bits."""
 
-    def __init__(self, items: list[tuple[object, str]], shingle_words: int, radius: int) -> None:
+    def __init__(self, items: list[tuple[object, str]], shingle_words: int, radius: int,
+                 least_words: int = 1) -> None:
+        self.least_words = least_words
         self.radius, self.ids, self.shingles, self.prints = radius, [], [], []
         # for each shingle length, for each item length: items by part of the fingerprint
         self.blocks: dict[int, dict[int, dict[tuple[int, int], list[int]]]] = {}
@@ -90,6 +92,8 @@ class ItemIndex:
         Only windows with enough known shingles for the least similarity are hashed.
         """
         for length, blocks in self.blocks[size].items():
+            if length < self.least_words and length < bounds[1] - bounds[0]:
+                continue  # too short to tell anything about a longer text
             length = min(length, bounds[1] - bounds[0])  # a text shorter than the item is one window
             window = length - size + 1
             at = np.arange(max(bounds[0], stretch[0] - length + 1),
@@ -142,7 +146,8 @@ def _part(value: int, part: int) -> int:
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, shingle_words: int = 5,
-                            least_similarity: float = 0.8, radius: int = 23, id_col: str = "doc_id",
+                            least_similarity: float = 0.8, radius: int = 23, least_words: int = 2,
+                            id_col: str = "doc_id",
                             text_col: str = "text", item_id_col: str = "item_id",
                             item_text_col: str = "text") -> DataFrame:
     """A row for each document and benchmark item found in it, at the item's best match.
@@ -150,6 +155,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, shingle_wo
     Columns: ``doc_id``, ``item_id``, ``first_word``, ``n_words``, ``similarity``.  Words are
     runs of letters and digits, A-Z in lower case.  Items without words and documents without words match nothing;
     repeated documents are reported as often as they stand in the table, equal items once each.
+    Items of fewer than ``least_words`` words match only documents that have no more words than they.
     The benchmark is read in sets of ``ITEMS_AT_ONCE`` items, each a pass over the documents, so
     what tasks hold of it is bounded however many items there are.
     """
@@ -161,7 +167,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, shingle_wo
 
     def passages(some: list[tuple[object, str]]) -> DataFrame:
         def search(batches):
-            index = ItemIndex(some, shingle_words, radius)
+            index = ItemIndex(some, shingle_words, radius, least_words)
             for batch in batches:
                 rows = list(zip(*index.search(batch.column("text"), least_similarity)))
                 if rows:

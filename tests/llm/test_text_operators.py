@@ -167,6 +167,12 @@ def test_benchmark_passages_are_found_with_small_edits(spark, docs, empty):
     assert find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_one_word_items_match_only_whole_documents(spark):
+    table = spark.createDataFrame([(1, "Paris"), (2, "We saw Paris in spring")], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(7, "Paris.")], "item_id bigint, text string")
+    assert plain_rows(find_benchmark_passages(table, benchmark), "doc_id", "item_id") == [repr((1, 7))]
+
+
 def test_items_keep_their_ids_across_blocks(monkeypatch):
     monkeypatch.setattr(shared, "BLOCK_BYTES", 500)
     texts = [prose(600 + i, 20) for i in range(30)]
@@ -213,7 +219,7 @@ def test_pipeline_filters_and_encodes(spark):
     for name, data, schema in (
             ("documents", rows, "doc_id bigint, text string, lang string, source string, n_chars bigint"),
             ("labels", labels, "doc_id bigint, quality int, toxic int"),
-            ("benchmark", [(1, item)], "item_id bigint, text string")):
+            ("benchmark", [(1, item), (2, "river"), (3, "of the")], "item_id bigint, text string")):
         spark.createDataFrame(data, schema).write.parquet(f"{base}/{name}.parquet")
     kept = corpus_pipeline.run(spark, base)
     assert {r.doc_id for r in kept.select(F.col("doc_id")).collect()} == set(range(300))
