@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from ..session import work_path
 from ..sources.tables import read_parquet_table
+from .alignment import align_tokenizers
 from .decontamination import find_benchmark_passages
 from .near_duplicates import near_duplicate_groups
 from .neighbours import nearest_neighbours
 from .pages import extract_main_text
 from .pieces import decode_pieces, encode_pieces
 from .quality import score_quality
+from .resampling import resample_documents
+from .shards import assign_shards
 from .token_counts import count_tokens
 from .token_files import read_token_files, write_token_files
 from .toxicity import score_toxicity
@@ -72,3 +75,20 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score and verdict of every document."""
     return score_toxicity(read_parquet_table(spark, folder, "documents"),
                           read_parquet_table(spark, folder, "labels"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document."""
+    return align_tokenizers(read_parquet_table(spark, folder, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the rank of those drawn by it."""
+    return resample_documents(read_parquet_table(spark, folder, "documents"),
+                              read_parquet_table(spark, folder, "benchmark"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, decided by its id and the number of shards (law ``key``)."""
+    placed = assign_shards(read_parquet_table(spark, folder, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
