@@ -3,9 +3,8 @@
 A stretch of text gives a fragment: the tokens of both tokenizers, cut into groups where tokens of
 both end at the same byte.  What comes before its first cut is an open prefix and what comes after
 its last an open suffix; in between the groups are closed.  Fragments join associatively: closed
-groups stay, and an open suffix is aligned anew with the open prefix that follows.  Distinct words
-are aligned once and make up most texts.  Very long texts are cut into ranges that separate tasks
-align and a tree of joins puts together.
+groups stay, and an open suffix is aligned anew with the open prefix that follows.  So very long texts
+are cut into ranges that separate tasks align and a tree of joins puts together.
 """
 
 from __future__ import annotations
@@ -29,7 +28,6 @@ from .token_files import WordTable
 
 RANGE_CHARACTERS = 65_536  # longer texts are cut into ranges of about this length
 FAN_IN = 16  # fragments that one task joins at a time
-TABLE_WORDS = 300_000  # the table of aligned words starts again at this size
 FREQUENT = 65_536  # commonest id pairs, whose counts every task holds (about 1 MB)
 # places where a text can be cut without changing any token: before a blank inside a line for both
 # tokenizers, and for the byte-level one also between a letter and a punctuation mark
@@ -57,8 +55,8 @@ def unpacked(a: bytes, b: bytes, ends: bytes, gap: int = 0) -> Fragment:
     return Fragment(np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4"), np.frombuffer(ends, "<u4").reshape(-1, 2), gap)
 
 
-class Aligner(dict):
-    """Packed fragments by word; a word that is missing is encoded and aligned."""
+class Aligner:
+    """Encodes texts with both tokenizers and aligns their tokens."""
 
     def __init__(self, byte_file: str, piece_file: str) -> None:
         self.words = WordTable(byte_file)
@@ -80,14 +78,6 @@ class Aligner(dict):
         self.names = [np.array([f"{i}{mark}" for i in range(max(len(tokens), len(self.b_bytes)) + 1)], object)
                       for mark in ",|;"]
 
-    def __missing__(self, chunk: str) -> tuple[bytes, bytes, bytes] | None:
-        if len(self) >= TABLE_WORDS:
-            self.clear()
-        text = chunk if chunk[0] == "\n" else " " + chunk
-        found = self._matched(self.words[chunk], self.pieces.table[chunk], text, text)
-        self[chunk] = found = found and found.packed()
-        return found
-
     def _matched(self, a: bytes, b: bytes, a_text: str, b_text: str, gap: int = 0) -> Fragment | None:
         """The fragment of encoded texts, the second of which starts ``gap`` bytes later; None
         where the bytes of the tokens differ from the text."""
@@ -116,17 +106,14 @@ class Aligner(dict):
 
     def stretch(self, a_text: str, b_text: str, gap: int) -> Fragment | None:
         """The fragment of a range of a text: what each tokenizer encodes of it, blank included."""
-        return self._matched(self.words.encode(a_text), np.array(self.pieces.model.encode(b_text[1:]), "<u4").tobytes(),
-                             a_text, b_text, gap)
+        return self._matched(self.words.encode(a_text), self.pieces.encode(b_text[1:])[4:-4], a_text, b_text, gap)
 
     def text(self, text: str) -> Fragment | None:
         """The fragment of a whole text after a blank; None where a tokenizer changes the text."""
-        if "▁" in text or not self.pieces.splits:
-            return self.stretch(" " + text, " " + text, 0)
         if text.strip() != text or any(x in text for x in _UNEVEN):
             return self.stretch(" " + text, " " + text, 0)
-        words = list(map(self.__getitem__, text.replace("\n", " \n").split(" ")))
-        return None if None in words else unpacked(*map(b"".join, zip(*words)))
+        a = b"".join(map(self.words.__getitem__, text.replace("\n", " \n").split(" ")))
+        return self._matched(a, self.pieces.encode(text)[4:-4], " " + text, " " + text)
 
     def links(self, found: Fragment) -> np.ndarray:
         """Every pair of overlapping tokens as one number: A's id in the high half, B's in the low."""
