@@ -68,7 +68,12 @@ def upsert_catalog(found: DataFrame, catalog_dir: str, run: int, target: str) ->
     """
     spark = found.sparkSession
     current = read_catalog(spark, catalog_dir)
-    newest = current.where(F.col("target") == target).agg(F.max("last_run")).first()[0]
+    # runs are recorded on their own, since one that finds nothing leaves no row behind
+    runs = f"{catalog_dir}/runs"
+    recorded = current.select("target", "last_run")
+    if path_exists(spark, runs):
+        recorded = recorded.union(spark.read.schema("target string, run int").parquet(runs))
+    newest = recorded.where(F.col("target") == target).agg(F.max("last_run")).first()[0]
     if newest is not None and newest > run:
         return current
     seen = found.select(F.lit(target).alias("target"), "lhs", "rhs", "kind").distinct() \
@@ -85,6 +90,8 @@ def upsert_catalog(found: DataFrame, catalog_dir: str, run: int, target: str) ->
     nxt = (snaps[-1] + 1) if snaps else 1
     path = f"{catalog_dir}/snapshot={nxt:06d}"
     merged.write.mode("overwrite").parquet(path)
+    if newest != run:
+        spark.createDataFrame([(target, run)], "target string, run int").coalesce(1).write.mode("append").parquet(runs)
     return spark.read.schema(CATALOG_SCHEMA).parquet(path)
 
 

@@ -131,8 +131,8 @@ def all_months_clean_union(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     df = readings(spark, base_dir)
     path = work_path(spark, "all_months", location_key(base_dir))
-    monthly.write_months(monthly.clean_month(df), path)
     months = [r[0] for r in df.select("file_month").distinct().collect()]
+    monthly.write_months(monthly.clean_month(df), path, delivered=months)
     return monthly.read_months(spark, path, months)
 
 

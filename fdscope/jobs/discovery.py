@@ -98,7 +98,7 @@ def discover_custom_test(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def all_kinds_minimal_fds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact, soft and delta minimal dependencies in one table, sharing one persisted scan."""
-    data = _persisted(readings(spark, base_dir).select(MEASUREMENTS))
+    data = _persisted(evidence.spread(readings(spark, base_dir).select(MEASUREMENTS)))
     try:
         parts = [discover(data, c, MEASUREMENTS, persist=False)
                  for c in (Exact(), Soft(0.8), Delta(0.1))]

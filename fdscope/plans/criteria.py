@@ -259,7 +259,9 @@ class Custom(Criterion):
         return "extremes" if self.values is not None else "frequency"
 
     def signature(self) -> str:
-        return f"Custom({self.name})"
+        if self.values is not None:
+            return f"Custom({self.name}, {self.values(F.col('value'))})"
+        return f"Custom({self.name}, {self.test(F.col('n'), F.col('value_is_null'))})"
 
     def validate(self) -> None:
         if (self.test is None) == (self.values is None):

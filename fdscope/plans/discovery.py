@@ -197,7 +197,7 @@ def discover(df: DataFrame, criterion: Criterion | None = None, columns: Sequenc
         _claim_state(spark, state_dir, {
             "criterion": criterion.signature(), "columns": columns, "min_lhs": min_lhs,
             "minimal": minimal, "rhs": [columns[i] for i in allowed],
-            "parsed": sorted(rhs_values or {}),
+            "parsed": {c: str(e) for c, e in (rhs_values or {}).items()},
             "known": sorted([a, sorted(x)] for a, sets in held.items() for x in sets)})
     levels = [(k,) for k in range(min_lhs, max_lhs + 1)] if minimal else [range(min_lhs, max_lhs + 1)]
     try:

@@ -107,7 +107,7 @@ def prepare(df: DataFrame, columns: Sequence[str] | None = None, persist: bool =
     exprs = [_flat(c, fields[c].dataType).alias(f"c{i}") for i, c in enumerate(columns)]
     exprs += [rhs_values[c].alias(f"v{i}") for i, c in enumerate(columns) if c in rhs_values]
     exprs += [F.col(f"`{c}`").alias(f"b{j}") for j, c in enumerate(by)]
-    projected = _spread(df.select(exprs))
+    projected = spread(df.select(exprs))
     if persist:
         projected = projected.persist(StorageLevel.MEMORY_AND_DISK)
     types = {f.name: f.dataType for f in projected.schema.fields}
@@ -124,14 +124,18 @@ def _flat(name: str, dtype: T.DataType) -> Column:
     return value
 
 
-def _spread(projected: DataFrame) -> DataFrame:
-    """Deal the rows out evenly over as many partitions as the session shuffles to.
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` as it is, or dealt out over all cores if it has fewer partitions than those.
 
     Each row is expanded once per column set, so the work per row is far larger
-    than its bytes suggest, and the files of a table say little about how to cut it.
+    than its bytes suggest and a table of a few files would leave cores idle.
+    What comes out of a shuffle is left to adaptive execution.
     """
-    partitions = projected.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return projected.repartition(int(partitions))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    shuffled = "Exchange hashpartitioning" in df._jdf.queryExecution().executedPlan().toString()
+    if shuffled or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(2 * cores)
 
 
 def _batches(items: list, size: int) -> Iterable[list]:

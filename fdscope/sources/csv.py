@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,33 +22,36 @@ _TEXT_OPTIONS = {
 }
 
 
-def read_csv_inferred(spark: SparkSession, path: str,
+def read_csv_inferred(spark: SparkSession, path: str | list[str],
                       timestamp_format: str = EXPORT_TIME_FORMAT, multi_line: bool = False) -> DataFrame:
-    """Read a CSV export with a header, inferring types from the whole file.
+    """Read CSV exports with a header, inferring one set of types from all their rows.
 
     ``multi_line`` allows line breaks inside quoted fields, at the price of one
     task per file.
 
-    Times in ``timestamp_format`` become timestamps without zone; integer
-    columns are widened to ``bigint`` so a file's value range never changes
-    the schema.
+    Times in ``timestamp_format`` become timestamps without zone, whatever the
+    session's zone is; integer columns are widened to ``bigint`` so a file's
+    value range never changes the schema.
     """
-    df = (spark.read.options(**_TEXT_OPTIONS, multiLine=multi_line)
-          .option("inferSchema", "true")
-          .option("timestampNTZFormat", timestamp_format)
-          .option("timestampFormat", timestamp_format)
-          .option("preferDate", "false")
-          .option("nanValue", "NaN")
-          .csv(path))
-    widened = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (T.IntegerType, T.ShortType, T.ByteType)):
-            c = c.cast("bigint")
-        elif isinstance(f.dataType, T.TimestampType):
-            c = F.to_timestamp_ntz(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
-        widened.append(c.alias(f.name))
-    return df.select(widened)
+    schema = _typed_reader(spark, timestamp_format, multi_line).option("inferSchema", "true").csv(path).schema
+    return read_csv_typed(spark, path, schema, timestamp_format, multi_line)
+
+
+def read_csv_typed(spark: SparkSession, path: str | list[str], schema: T.StructType,
+                   timestamp_format: str = EXPORT_TIME_FORMAT, multi_line: bool = False) -> DataFrame:
+    """Read CSV exports with a header under a known schema, widened as ``read_csv_inferred`` does."""
+    wide = {T.IntegerType: T.LongType(), T.ShortType: T.LongType(), T.ByteType: T.LongType(),
+            T.TimestampType: T.TimestampNTZType()}
+    fields = [T.StructField(f.name, wide.get(type(f.dataType), f.dataType)) for f in schema.fields]
+    return _typed_reader(spark, timestamp_format, multi_line).schema(T.StructType(fields)).csv(path)
+
+
+def _typed_reader(spark: SparkSession, timestamp_format: str, multi_line: bool) -> DataFrameReader:
+    return (spark.read.options(**_TEXT_OPTIONS, multiLine=multi_line)
+            .option("timestampNTZFormat", timestamp_format)
+            .option("timestampFormat", timestamp_format)
+            .option("preferDate", "false")
+            .option("nanValue", "NaN"))
 
 
 #: stands in for a quoted empty field while reading, so it cannot turn into NULL
