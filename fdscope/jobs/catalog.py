@@ -15,7 +15,9 @@ from ..plans.criteria import Delta, Exact, Soft
 from ..plans.discovery import _hadoop_path, check_parameters, discover, path_exists
 from ..plans.results import report_lines, write_report
 from ..session import input_key, location_key, work_path
+from ..operators.cleaning import INDEX_COLUMN
 from ..sources.csv import read_csv_inferred, read_csv_strings
+from ..sources.months import CLEAN_COLUMNS, load_months
 from ..sources.tables import read_table, table_path
 from .discovery import MEASUREMENTS, minimal_exact_fds, readings
 
@@ -139,12 +141,16 @@ READERS = {
 def run_discovery_job(spark: SparkSession, table: str, output_dir: str, kind: str = "exact",
                       columns: Sequence[str] | None = None, max_lhs: int = 3,
                       tau: float = 0.8, delta: float = 0.1, nulls: str = "value",
-                      source: str = "parquet") -> DataFrame:
+                      source: str = "parquet", multi_line: bool = False) -> DataFrame:
     """Validate parameters, run one search over ``table`` and write its results.
 
     ``source`` says what ``table`` is: the path of ``parquet`` files, of a ``csv``
     export with inferred types or of one read as text (``csv_text``), or the name
-    of a catalog ``table``.
+    of a catalog ``table``.  ``multi_line`` allows line breaks in the fields of exports.
+    Without ``columns`` all but the export's row number take part.
+
+    Exports and catalog tables can change, or be slow to parse, so the search reads a
+    copy of their columns, written to ``<output_dir>/source`` first.
 
     Writes ``<output_dir>/dependencies`` (Parquet, replacing an earlier run)
     and ``<output_dir>/report`` (text lines and a count line).  Parameters are
@@ -161,8 +167,16 @@ def run_discovery_job(spark: SparkSession, table: str, output_dir: str, kind: st
     criterion = {"exact": lambda: Exact(nulls), "soft": lambda: Soft(tau),
                  "soft_global": lambda: Soft(tau, scope="table"),
                  "delta": lambda: Delta(delta)}[kind]()
-    df = READERS[source](spark, table)
-    columns = check_parameters(df, columns, criterion, 1, max_lhs)
+    if source == "table":
+        if not spark.catalog.tableExists(table):
+            raise ValueError(f"there is no table named {table!r}")
+    elif not path_exists(spark, table):
+        raise ValueError(f"there is nothing at the path {table!r}")
+    df = READERS[source](spark, table, **({"multi_line": multi_line} if source.startswith("csv") else {}))
+    columns = check_parameters(df, columns or [c for c in df.columns if c != INDEX_COLUMN], criterion, 1, max_lhs)
+    if source != "parquet":
+        df.select([F.col(f"`{c}`") for c in columns]).write.mode("overwrite").parquet(f"{output_dir}/source")
+        df = spark.read.parquet(f"{output_dir}/source")
     deps = discover(df, criterion, columns, max_lhs=max_lhs)
     deps.write.mode("overwrite").parquet(f"{output_dir}/dependencies")
     write_report(report_lines(spark.read.parquet(f"{output_dir}/dependencies")),
@@ -170,6 +184,20 @@ def run_discovery_job(spark: SparkSession, table: str, output_dir: str, kind: st
     return spark.read.parquet(f"{output_dir}/dependencies")
 
 
+def monthly_exports_minimal_fds(spark: SparkSession, template: str, months: Sequence[str],
+                                output_dir: str) -> DataFrame:
+    """Minimal exact dependencies of a year of monthly CSV exports.
+
+    Each month's file lies at ``template`` with ``{month}`` filled in.  The files are
+    cleaned, stacked and kept under ``output_dir``, and so is the dependency table,
+    which replaces an earlier run's.
+    """
+    load_months(spark, template, months).write.mode("overwrite").parquet(f"{output_dir}/readings")
+    found = discover(spark.read.parquet(f"{output_dir}/readings"), Exact(), CLEAN_COLUMNS)
+    found.select("lhs", "rhs", "lhs_size").write.mode("overwrite").parquet(f"{output_dir}/dependencies")
+    return spark.read.parquet(f"{output_dir}/dependencies")
+
+
 def discovery_entry_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The entry job run with table readings, kind exact and up to three determining columns."""
     table = table_path(base_dir, "readings")

@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, profile
+from ..operators import cleaning, lookups, profile, repair
 from ..plans.criteria import Exact
 from ..plans.discovery import discover
 from ..plans.results import report_lines, write_report
 from ..session import location_key, work_path
 from ..sources import months as monthly
 from ..sources.tables import read_parquet_table, register_table, read_table
-from .discovery import MEASUREMENTS, readings, readings_text
+from .discovery import MEASUREMENTS, minimal_delta_fds_text, readings, readings_text, station_hours
 
 #: the monthly file the single-month jobs clean
 EXAMPLE_MONTH = "2021-03"
@@ -151,11 +151,48 @@ def exhaustive_exact_fds_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def soft_fd_repair_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows disagreeing with their sensor's usual location where that location covers >= 80%."""
-    from ..operators.repair import rows_off_usual_value
-    return rows_off_usual_value(readings(spark, base_dir), "sensor_id", "location", 0.8,
+    return repair.rows_off_usual_value(readings(spark, base_dir), "sensor_id", "location", 0.8,
                                 keep=["_c0"])
 
 
+def fill_missing_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings with missing sites and coordinates filled from their sensor's usual position."""
+    return repair.fill_with_usual_values(readings(spark, base_dir), "sensor_id", ["location", "lat", "lon"], 0.8)
+
+
+def station_hours_lookup_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write a lookup table for every column of the hourly table that determines others."""
+    df = station_hours(spark, base_dir)
+    determined = lookups.determined_columns(discover(df, Exact(), max_lhs=1))
+    folder = work_path(spark, "lookup_tables", location_key(base_dir))
+    lookups.write_lookup_tables(df, determined, folder)
+    return lookups.lookup_savings(df, determined, folder)
+
+
+def delta_fds_text_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each column of the text export parses, what doesn't, and the delta dependencies it allows.
+
+    Rows ``column, item, value, rows, share``: one ``parsed`` row per column with its
+    kind; a ``failed`` row per distinct text that doesn't parse; and a ``dependency``
+    row per minimal delta dependency with the column on the right.
+    """
+    df = cleaning.drop_index_column(readings_text(spark, base_dir))
+    kinds = cleaning.column_kinds(df).collect()
+    failed = cleaning.failing_texts(df, {r["column"]: r["kind"] for r in kinds})
+    columns = spark.createDataFrame([(r["column"], r["kind"], r["checked"]) for r in kinds],
+                                    "column string, kind string, checked bigint")
+    share = F.col("rows") / F.when(F.col("checked") > 0, F.col("checked"))
+    failures = failed.groupBy("column").agg(F.sum("rows").alias("failing"))
+    parsed = columns.join(failures, "column", "left").withColumn(
+        "rows", F.col("checked") - F.coalesce("failing", F.lit(0)))
+    allowed = minimal_delta_fds_text(spark, base_dir)
+    return (parsed.select("column", F.lit("parsed").alias("item"), F.col("kind").alias("value"), "rows", share.alias("share"))
+            .union(failed.join(F.broadcast(columns), "column")
+                   .select("column", F.lit("failed"), "value", "rows", share))
+            .union(allowed.select("rhs", F.lit("dependency"), "lhs", F.lit(None).cast("bigint"),
+                                  F.lit(None).cast("double"))))
+
+
 # Reference SQL (DuckDB) stating what some of these jobs return; the tests compare them.
 
 DISTINCT_READINGS_SQL = "SELECT DISTINCT * FROM readings"
@@ -191,3 +228,26 @@ SELECT file_month, COUNT(*) AS rows, COUNT(*) FILTER (WHERE lag > 0) AS late_row
        CAST(COALESCE(MAX(lag) FILTER (WHERE lag > 0), 0) AS INT) AS max_lag_months
 FROM r GROUP BY file_month
 """
+
+POSITIONS_FILLED_SQL = """
+WITH cells AS (
+  SELECT sensor_id, 'location' AS c, CAST(location AS DOUBLE) AS v FROM readings
+  UNION ALL SELECT sensor_id, 'lat', lat FROM readings
+  UNION ALL SELECT sensor_id, 'lon', lon FROM readings),
+counts AS (
+  SELECT sensor_id, c, v, COUNT(*) AS n FROM cells WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY ALL),
+usual AS (
+  SELECT sensor_id, c, arg_max(v, n) AS v FROM counts GROUP BY sensor_id, c HAVING MAX(n) * 10 >= SUM(n) * 8),
+wide AS (
+  SELECT sensor_id, MAX(v) FILTER (c = 'location') AS location, MAX(v) FILTER (c = 'lat') AS lat,
+         MAX(v) FILTER (c = 'lon') AS lon
+  FROM usual GROUP BY sensor_id)
+SELECT r._c0, r.sensor_id, COALESCE(r.location, CAST(w.location AS BIGINT)) AS location,
+       CASE WHEN r.lat IS NULL OR isnan(r.lat) THEN COALESCE(w.lat, r.lat) ELSE r.lat END AS lat,
+       CASE WHEN r.lon IS NULL OR isnan(r.lon) THEN COALESCE(w.lon, r.lon) ELSE r.lon END AS lon,
+       r.timestamp, r.pressure, r.temperature, r.humidity, r.file_month,
+       concat_ws(',', CASE WHEN r.location IS NULL AND w.location IS NOT NULL THEN 'location' END,
+                 CASE WHEN (r.lat IS NULL OR isnan(r.lat)) AND w.lat IS NOT NULL THEN 'lat' END,
+                 CASE WHEN (r.lon IS NULL OR isnan(r.lon)) AND w.lon IS NOT NULL THEN 'lon' END) AS filled
+FROM readings r LEFT JOIN wide w ON r.sensor_id IS NOT DISTINCT FROM w.sensor_id
+"""

@@ -13,16 +13,17 @@ from decimal import Decimal
 from itertools import combinations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import cleaning
+from ..operators import cleaning, profile
 from ..plans import evidence
 from ..plans.criteria import Custom, Delta, Exact, Soft, is_numeric
 from ..plans.discovery import (DEPENDENCY_SCHEMA, all_candidates, discover, evaluate_candidates,
                                lhs_text, validate)
 from ..plans.keys import minimal_keys as find_minimal_keys
+from ..plans.sampling import estimate_confidence
 from ..sources.tables import read_parquet_table
 
 log = logging.getLogger(__name__)
@@ -96,6 +97,47 @@ def discover_custom_test(spark: SparkSession, base_dir: str) -> DataFrame:
     return discover(readings(spark, base_dir), at_most_two, MEASUREMENTS)
 
 
+def within_one_percent(value: Column) -> Column:
+    """Whether a group's values lie within one percent of the larger end, in exact decimal.
+
+    NULLs are left out; a group with NaN passes only if it has no number.
+    """
+    low, high = F.min(value), F.max(value)  # NaN is larger than any number
+    a, b = low.try_cast("decimal(30,9)"), high.try_cast("decimal(30,9)")
+    close = b - a <= F.greatest(F.abs(a), F.abs(b)) * F.lit(Decimal("0.01"))
+    return F.when(high.isNull(), True).when(F.isnan(high), F.isnan(low)).otherwise(close)
+
+
+def discover_relative_tolerance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minimal search with a caller's test of the values: each group within one percent."""
+    return discover(readings(spark, base_dir), Custom("custom", values=within_one_percent), MEASUREMENTS,
+                    rhs_columns=["lat", "lon", "pressure", "temperature", "humidity"])
+
+
+def soft_fds_given_exact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minimal soft dependencies of both sensor tables that aren't exact, for triage.
+
+    ``weakest_share`` is the smallest share that a group's commonest value has.
+    """
+    parts = []
+    for target, df, columns in (("readings", readings(spark, base_dir), MEASUREMENTS),
+                                ("station_hours", station_hours(spark, base_dir), None)):
+        soft = [(r.lhs.split(","), r.rhs) for r in discover(df, Soft(0.8), columns).collect()]
+        parts.append(validate(df, soft, Soft(0.8)).where("max_values > 1").select(
+            F.lit(target).alias("target"), "lhs", "rhs", "lhs_size", F.col("min_share").alias("weakest_share")))
+    return parts[0].union(parts[1])
+
+
+def discovery_search_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The column sets a search of the hourly table would test, with estimated group counts."""
+    return profile.search_plan(station_hours(spark, base_dir))
+
+
+def approx_fd_confidence_sampled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated share of readings that agree with their group's commonest value, per candidate."""
+    return estimate_confidence(readings(spark, base_dir), MEASUREMENTS)
+
+
 def all_kinds_minimal_fds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact, soft and delta minimal dependencies in one table, sharing one persisted scan."""
     data = _persisted(evidence.spread(readings(spark, base_dir).select(MEASUREMENTS)))

@@ -18,4 +18,5 @@ ORACLE_SQL: dict[str, str] = {
     "drop_incomplete_rows": cleaning.COMPLETE_READINGS_SQL,
     "tag_month": cleaning.MARCH_FILE_TAGGED_SQL,
     "late_rows_report": cleaning.LATE_ROWS_PER_FILE_SQL,
+    "fill_missing_positions": cleaning.POSITIONS_FILLED_SQL,
 }

@@ -122,6 +122,25 @@ def kind_values(column: str, kind: str) -> Column | None:
     return None
 
 
+def failing_texts(df: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    """Every distinct text that doesn't parse as its column's kind: ``column``, ``value``, ``rows``.
+
+    In columns of kind ``other`` a text fails when it is neither a time nor a number.
+    NULL and blank cells are no texts.  All columns are counted in one pass, each
+    task summing up its own rows first.
+    """
+    cells = []
+    for c, kind in kinds.items():
+        value = text.trimmed(F.col(f"`{c}`"))
+        is_time, is_number = text.text_to_timestamp(value).isNotNull(), text.is_number_text(value)
+        parses = {"time": is_time, "numeric": is_number}.get(kind, is_time | is_number)
+        cells.append(F.struct(F.lit(c).alias("column"), F.when(value.isNotNull() & ~parses, F.col(f"`{c}`")).alias("value")))
+    if not cells:
+        return df.sparkSession.createDataFrame([], "column string, value string, rows bigint")
+    return (df.select(F.inline(F.array(*cells))).where("value is not null")
+            .groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows")))
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One copy of each distinct row (NULL equals NULL, NaN equals NaN)."""
     return df.distinct()

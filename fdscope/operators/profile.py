@@ -89,6 +89,39 @@ def approx_group_counts(df: DataFrame, columns: Sequence[str], max_size: int = 3
     return est.select(F.inline(rows))
 
 
+#: column sets sketched in one grouped aggregate; Spark sorts the rows when a task holds over 128 groups
+SKETCHES_AT_ONCE = 120
+
+
+def search_plan(df: DataFrame, columns: Sequence[str] | None = None, max_size: int = 3) -> DataFrame:
+    """The column sets that each level of a search tests, ordered by their estimated groups.
+
+    Columns: ``level`` (columns in the set), ``lhs``, ``candidates`` (columns outside
+    the set), ``groups_estimate``, ``position`` from 1 within the level by ascending
+    estimate, and ``level_groups_estimate``, the level's sum: what it shuffles.
+    Sets are rows of a grouped aggregate, not expressions, so a wide table's
+    thousands of sets need no larger plan.
+    """
+    columns = list(df.columns if columns is None else columns)
+    prep = evidence.prepare(df, columns)
+    sets = [s for k in range(1, max_size + 1) for s in combinations(range(len(columns)), k)]
+    estimates = dict.fromkeys(sets, 0.0)
+    try:
+        for first in range(0, len(sets), SKETCHES_AT_ONCE):
+            some = sets[first:first + SKETCHES_AT_ONCE]
+            for row in evidence.rows_by_set(prep, some).groupBy("sid").agg(_sketch_count("k1").alias("n")).collect():
+                estimates[some[row.sid]] = row.n
+    finally:
+        prep.unpersist()
+    rows = []
+    for level in range(1, max_size + 1):
+        ranked = sorted((n, ",".join(sorted(columns[i] for i in s))) for s, n in estimates.items() if len(s) == level)
+        total = float(sum(n for n, _ in ranked))
+        rows += [(level, lhs, len(columns) - level, n, place, total) for place, (n, lhs) in enumerate(ranked, 1)]
+    return df.sparkSession.createDataFrame(
+        rows, "level int, lhs string, candidates int, groups_estimate double, position int, level_groups_estimate double")
+
+
 def late_rows(df: DataFrame, file_column: str = "file_month", time_column: str = "timestamp") -> DataFrame:
     """Per monthly file: rows, rows whose time lies in an earlier month, and the largest lag.
 

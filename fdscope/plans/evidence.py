@@ -143,13 +143,13 @@ def _batches(items: list, size: int) -> Iterable[list]:
         yield items[i:i + size]
 
 
-def _codes(columns: Sequence[str], salt: int) -> Column:
+def value_codes(columns: Sequence[str], salt: int) -> Column:
     """One 64-bit code per column, NULL for NULL."""
     return F.array(*[F.when(F.col(c).isNotNull(), F.xxhash64(F.lit(salt), F.col(c)))
                      for c in columns])
 
 
-def _rows_by_set(prep: Prepared, sets: Sequence[tuple[int, ...]], one_in: int = 1,
+def rows_by_set(prep: Prepared, sets: Sequence[tuple[int, ...]], one_in: int = 1,
                  rhs_of: dict | None = None, carry: Sequence[Column] = ()) -> DataFrame:
     """Every row once per column set: ``sid`` (place in ``sets``), the ``by`` columns, the
     key ``k1, k2`` of the row's values in the set, ``rhs`` (``rhs_of`` the set) and ``carry``.
@@ -157,7 +157,7 @@ def _rows_by_set(prep: Prepared, sets: Sequence[tuple[int, ...]], one_in: int =
     spec = json.dumps([{"sid": n, "cols": list(s), "rhs": sorted((rhs_of or {}).get(s, ()))}
                        for n, s in enumerate(sets)])
     keys = [f"c{i}" for i in range(len(prep.names))]
-    rows = prep.df.select(*prep.by_cols, *carry, _codes(keys, 1).alias("_p"), _codes(keys, 2).alias("_q"))
+    rows = prep.df.select(*prep.by_cols, *carry, value_codes(keys, 1).alias("_p"), value_codes(keys, 2).alias("_q"))
     rows = rows.select("*", F.explode(F.from_json(F.lit(spec), _SETS_TYPE)).alias("_s"))
 
     def key(codes: str) -> Column:
@@ -183,7 +183,7 @@ def group_counts(prep: Prepared, sets: Sequence[tuple[int, ...]],
     sets = sorted(set(sets), key=lambda s: (len(s), s))
     counts = {} if by else {s: 0 for s in sets}
     for batch in _batches(sets, sets_per_batch):
-        groups = _rows_by_set(prep, batch).select("sid", *by, "k1", "k2").distinct()
+        groups = rows_by_set(prep, batch).select("sid", *by, "k1", "k2").distinct()
         for row in groups.groupBy("sid", *by).count().collect():
             s = batch[row["sid"]]
             counts[(s, tuple(row[c] for c in by)) if by else s] = row["count"]
@@ -213,7 +213,7 @@ def extremes_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: Cr
     out = {c: {"groups": 0, "failing": 0, "metric": None, "exact_fail": 0} for c in candidates}
     for batch in _batches(sorted(by_set, key=lambda s: (len(s), s)), sets_per_batch):
         wanted = sorted({r for s in batch for r in by_set[s]})
-        rows = _rows_by_set(prep, batch, one_in, carry=[prep.comparable(r).alias(f"r{r}") for r in wanted]
+        rows = rows_by_set(prep, batch, one_in, carry=[prep.comparable(r).alias(f"r{r}") for r in wanted]
                             + [F.col(prep.rhs_col(r)).alias(f"raw{r}") for r in wanted
                                if criterion.value_aggregate(F.lit(None)) is not None])
         aggs, reduced = [F.count(F.lit(1)).alias("rows")], [F.count(F.lit(1)).alias("groups")]
@@ -272,7 +272,7 @@ def frequency_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: C
     ok = criterion.frequency_pass(F.col("top"), F.col("total"), F.col("values"), F.col("non_null_values"),
                                   F.col("custom") if custom is not None else None)
     for batch in _batches(sorted(by_set, key=lambda s: (len(s), s)), sets_per_batch):
-        rows = _rows_by_set(prep, batch, one_in, by_set, [_codes(tested, 1).alias("_v"), _codes(tested, 2).alias("_w")])
+        rows = rows_by_set(prep, batch, one_in, by_set, [value_codes(tested, 1).alias("_v"), value_codes(tested, 2).alias("_w")])
         rows = rows.select("sid", *by, "k1", "k2", "_v", "_w", F.explode("rhs").alias("r"))
         group = ["sid", "r", *by, "k1", "k2"]
         counts = (rows.select(*group, F.get("_v", F.col("r")).alias("v1"), F.get("_w", F.col("r")).alias("v2"))

@@ -20,6 +20,7 @@ JOBS = {
     "drop_incomplete_rows": cleaning.drop_incomplete_rows,
     "tag_month": cleaning.tag_month,
     "late_rows_report": cleaning.late_rows_report,
+    "fill_missing_positions": cleaning.fill_missing_positions,
 }
 
 
