@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 
 from fdscope.llm.chat import preference_examples
 from fdscope.llm.neighbours import nearest_neighbours
@@ -84,6 +85,29 @@ def test_text_of_the_template_is_left_out(spark):
         i: whole for i in [*range(10, 15), 20]}
 
 
+def test_names_inside_an_article_hide_no_text(spark):
+    body = ("<div class='article-header'><h1 class=header>Title {0}</h1></div><p class='share-price'>Up {0}</p>"
+            "<pre>x = {0} <span class='hljs-comment'># why</span></pre><section id='social-history'>Then {0}</section>"
+            "<p>wo<img src=a.png>rd {0}</p>")
+    extra = "<div class='ad'>Buy {0}</div><div id=comments><p>I liked {0}</p></div><form>Join {0}</form>"
+    want = "Title {0} Up {0} x = {0} # why Then {0} word {0}"
+    rows = [(f"{tag} {i}", f"https://{tag}.example/{i}", f"<body><nav>Home</nav><{tag}>{(body + extra).format(i)}</{tag}></body>")
+            for tag in ("article", "main") for i in range(4)]
+    table = spark.createDataFrame(rows, "page_id string, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(table).collect()}
+    assert got == {key: want.format(key[-1]) for key, *_ in rows}
+
+
+def test_long_mixed_pages_are_joined_quickly():
+    draw = random.Random(8)
+    one, two = ("".join(f"<{t}>{draw.random()}</{t}>" for t in draw.choices(["p", "h2", "ul", "pre", "table"], k=2000))
+                for _ in range(2))
+    wrappers = page_wrapper(one), page_wrapper(two)
+    start = time.process_time()
+    wrappers[0].join(wrappers[1])
+    assert time.process_time() - start < 1
+
+
 def test_deeply_nested_elements_keep_their_tags():
     def text(html):
         return main_text(html, tuple(article_paths(page_wrapper(html))))
