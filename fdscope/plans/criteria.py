@@ -101,6 +101,11 @@ class Criterion:
         """Extra named group tests; the plan reports how many groups fail each."""
         return {}
 
+    def extremes_checks(self, lo: Column, hi: Column, non_null: Column, rows: Column,
+                        dtype: T.DataType, rhs_name: str) -> dict[str, Column]:
+        """As ``frequency_checks``, for the extremes plan."""
+        return {}
+
     # table-level verdict from the reduced statistics of one candidate
     def holds(self, stats: Mapping[str, object]) -> bool:
         return stats["failing"] == 0
@@ -232,6 +237,33 @@ class Delta(Criterion):
         return self._spread(lo, hi, dtype, rhs_name)
 
 
+class Several(Criterion):
+    """Criteria of one plan tested together; candidates get a count ``fail_<n>`` for the n-th.
+
+    They must judge groups, not the whole table.
+    """
+
+    kind = "several"
+
+    def __init__(self, criteria: list[Criterion]) -> None:
+        self.criteria = criteria
+        self.plan = criteria[0].plan
+
+    def frequency_pass(self, top, total, values, non_null_values, custom):
+        return F.lit(True)
+
+    def extremes_pass(self, lo, hi, non_null, rows, dtype, rhs_name):
+        return F.lit(True)
+
+    def frequency_checks(self, top, total):
+        return {f"fail_{n}": c.frequency_pass(top, total, F.col("values"), F.col("non_null_values"), None)
+                for n, c in enumerate(self.criteria)}
+
+    def extremes_checks(self, lo, hi, non_null, rows, dtype, rhs_name):
+        return {f"fail_{n}": c.extremes_pass(lo, hi, non_null, rows, dtype, rhs_name)
+                for n, c in enumerate(self.criteria) if c.rhs_allowed(dtype)}
+
+
 @dataclass
 class Custom(Criterion):
     """A caller's own group test, evaluated once per group as an aggregate.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from . import evidence
-from .criteria import Criterion, Exact
+from .criteria import Criterion, Exact, Several
 from .evidence import Candidate, Prepared, prepare
 
 DEPENDENCY_SCHEMA = T.StructType([
@@ -294,29 +294,38 @@ def validate(df: DataFrame, candidates: Iterable[tuple[Iterable[str], str]],
 
 
 def validate_batches(df: DataFrame, batches, persist: bool = True) -> list[dict]:
-    """Test several candidate batches, each with its own criterion, over one projection.
+    """Test several candidate batches, each with its own criterion, in a pass for each evidence plan.
 
-    ``batches`` is a list of ``(candidates, criterion)``; the table is projected,
-    hashed and spread once for all of them.  Returns, per batch, a dict from
-    ``(lhs text, rhs)`` to ``holds``.
+    ``batches`` is a list of ``(candidates, criterion)``.  Criteria that read the same
+    evidence, such as soft tests of several shares, are tested together, so the number
+    of passes doesn't grow with the criteria.  They must judge groups, not the whole
+    table.  Returns, per batch, a dict from ``(lhs text, rhs)`` to ``holds``.
     """
     columns = sorted({c for cands, _ in batches for lhs, rhs in cands for c in (*lhs, rhs)})
     if not columns:
         return [{} for _ in batches]
     index = {c: i for i, c in enumerate(columns)}
+    by_plan: dict[str, list[int]] = {}
+    for n, (_, criterion) in enumerate(batches):
+        criterion.validate()
+        by_plan.setdefault(criterion.plan, []).append(n)
+    asked = [list(dict.fromkeys((tuple(sorted(index[c] for c in dict.fromkeys(lhs))), index[rhs])
+                                for lhs, rhs in cands)) for cands, _ in batches]
+    standing = {(n, c) for n, cands in enumerate(asked) for c in cands}
     prep = prepare(df, columns, persist=persist)
-    out = []
     try:
-        for cands, criterion in batches:
-            criterion.validate()
-            idx = list(dict.fromkeys((tuple(sorted(index[c] for c in dict.fromkeys(lhs))),
-                                      index[rhs]) for lhs, rhs in cands))
-            verdicts = evaluate_candidates(prep, idx, criterion) if idx else {}
-            out.append({(lhs_text(columns[i] for i in lhs), columns[rhs]): bool(v["holds"])
-                        for (lhs, rhs), v in verdicts.items()})
+        for members in by_plan.values():
+            together = Several([batches[n][1] for n in members])
+            for share in (*REFUTING_SHARES, 1):  # a failing group in a share settles a candidate
+                left = sorted({c for n, c in standing if n in members})
+                if left:
+                    stats = evaluate_candidates(prep, left, together, one_in=share)
+                    standing -= {(n, c) for place, n in enumerate(members) for c in left
+                                 if stats[c].get(f"fail_{place}")}
     finally:
         prep.unpersist()
-    return out
+    return [{(lhs_text(columns[i] for i in lhs), columns[rhs]): (n, (lhs, rhs)) in standing
+             for lhs, rhs in cands} for n, cands in enumerate(asked)]
 
 
 _STATS_SCHEMA = T.StructType([

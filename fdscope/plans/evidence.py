@@ -227,6 +227,8 @@ def extremes_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: Cr
             else:
                 ok = criterion.extremes_pass(lo, hi, nn, F.col("rows"), prep.rhs_dtype(r), prep.names[r])
             reduced.append(F.count_if(~ok).alias(f"fail{r}"))
+            checks = criterion.extremes_checks(lo, hi, nn, F.col("rows"), prep.rhs_dtype(r), prep.names[r])
+            reduced += [F.count_if(~check).alias(f"{name}_of{r}") for name, check in checks.items()]
             if not prep.overridden(r):
                 one_value = lo.eqNullSafe(hi) & ((nn == 0) | (nn == F.col("rows")))
                 reduced.append(F.count_if(~one_value).alias(f"split{r}"))
@@ -238,7 +240,9 @@ def extremes_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: Cr
             lhs = batch[row["sid"]]
             for r in by_set[lhs]:
                 out[(lhs, r)] = {"groups": row["groups"], "failing": row[f"fail{r}"],
-                                 "metric": row.get(f"metric{r}"), "exact_fail": row.get(f"split{r}")}
+                                 "metric": row.get(f"metric{r}"), "exact_fail": row.get(f"split{r}"),
+                                 **{name.removesuffix(f"_of{r}"): n for name, n in row.items()
+                                    if name.endswith(f"_of{r}")}}
     return out
 
 
