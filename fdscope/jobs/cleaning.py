@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, lookups, profile, repair
+from ..operators import cleaning, lookups, placements, profile, repair, spelling
 from ..plans.criteria import Exact
-from ..plans.discovery import discover
+from ..plans.discovery import discover, validate
+from ..plans.inclusion import join_keys
 from ..plans.results import report_lines, write_report
 from ..session import location_key, work_path
 from ..sources import months as monthly
@@ -169,6 +170,35 @@ def station_hours_lookup_tables(spark: SparkSession, base_dir: str) -> DataFrame
     return lookups.lookup_savings(df, determined, folder)
 
 
+def fds_hidden_by_spelling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minimal exact dependencies of the hourly table that hold only once spellings are mended.
+
+    Keeps the mended table and the replaced spellings.  ``broken_groups`` counts the groups
+    that break the dependency in the table as given.
+    """
+    df = station_hours(spark, base_dir)
+    folder = work_path(spark, "spellings", location_key(base_dir))
+    spelling.replaced_spellings(df).write.mode("overwrite").parquet(f"{folder}/replaced")
+    spelling.replace_spellings(df, spark.read.parquet(f"{folder}/replaced")) \
+        .write.mode("overwrite").parquet(f"{folder}/mended")
+    found = discover(spark.read.parquet(f"{folder}/mended"), Exact()).select("lhs", "rhs").collect()
+    given = validate(df, [(r["lhs"].split(","), r["rhs"]) for r in found], Exact())
+    return given.where("not holds").select("lhs", "rhs", "lhs_size", F.col("failing").alias("broken_groups"))
+
+
+def join_keys_across_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns on which the readings, the sensor registry and the hourly table can be joined."""
+    return join_keys({"readings": cleaning.drop_index_column(readings(spark, base_dir)),
+                      "sensor_sites": read_parquet_table(spark, base_dir, "sensor_sites"),
+                      "station_hours": station_hours(spark, base_dir)})
+
+
+def sensor_placement_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each sensor stood and when, with the readings that the registry doesn't explain."""
+    return placements.placement_history(readings(spark, base_dir),
+                                        read_parquet_table(spark, base_dir, "sensor_sites"))
+
+
 def delta_fds_text_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far each column of the text export parses, what doesn't, and the delta dependencies it allows.
 
