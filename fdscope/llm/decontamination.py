@@ -18,10 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from .shared import LETTERS, SpanHash, lower_case, text_blocks, words_of
+from .shared import LETTERS, SpanHash, lower_case, saved, text_blocks, words_of
 
-ITEMS_AT_ONCE = 20_000
+ITEMS_AT_ONCE, LETTERS_AT_ONCE = 20_000, 20_000_000
 _PARTS, _PART_BITS = 8, 8
 
 
@@ -156,8 +157,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, shingle_wo
     runs of letters and digits, A-Z in lower case.  Items without words and documents without words match nothing;
     repeated documents are reported as often as they stand in the table, equal items once each.
     Items of fewer than ``least_words`` words match only documents that have no more words than they.
-    The benchmark is read in sets of ``ITEMS_AT_ONCE`` items, each a pass over the documents, so
-    what tasks hold of it is bounded however many items there are.
+    The benchmark is read in sets of up to ``ITEMS_AT_ONCE`` items and about ``LETTERS_AT_ONCE``
+    characters, each a pass over the documents.  Passages of all sets but the last are computed
+    and saved at once, so tasks and driver hold one set however large the benchmark is.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("text"))
@@ -165,6 +167,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, shingle_wo
               f"item_id {items.schema['item_id'].dataType.simpleString()}, "
               "first_word bigint, n_words bigint, similarity double")
 
+    item_type = to_arrow_type(items.schema["item_id"].dataType)
+
     def passages(some: list[tuple[object, str]]) -> DataFrame:
         def search(batches):
             index = ItemIndex(some, shingle_words, radius, least_words)
@@ -172,15 +176,17 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, shingle_wo
                 rows = list(zip(*index.search(batch.column("text"), least_similarity)))
                 if rows:
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").take(pa.array(rows[0])), *map(pa.array, rows[1:])],
+                        [batch.column("doc_id").take(pa.array(rows[0])), pa.array(rows[1], item_type),
+                         *map(pa.array, rows[2:])],
                         ["doc_id", "item_id", "first_word", "n_words", "similarity"])
 
         return docs.mapInArrow(search, schema)
 
-    found, some = [], []
+    found, some, letters = [], [], 0
     for row in items.where("text is not null").toLocalIterator():
+        if len(some) == ITEMS_AT_ONCE or letters > LETTERS_AT_ONCE:
+            found.append(saved(passages(some)))  # computed now, so that its items can go
+            some, letters = [], 0
         some.append((row.item_id, row.text))
-        if len(some) == ITEMS_AT_ONCE:
-            found.append(passages(some))
-            some = []
-    return reduce(DataFrame.union, found + [passages(some)] if some or not found else found)
+        letters += len(row.text)
+    return reduce(DataFrame.union, [*found, passages(some)])

@@ -43,15 +43,16 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size).astype(float)
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, *, k: int = 10, tables: int = 2,
-                       share: float = 0.45, least: int = 1_000, id_col: str = "vec_id",
+def nearest_neighbours(vectors: DataFrame, is_query: Column, *, k: int = 10, tables: int = 1,
+                       share: float = 0.75, id_col: str = "vec_id",
                        vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest vectors found for each query, by Euclidean distance.
 
     Queries are the rows where ``is_query`` (over ``vec_id``) holds; candidates are all other
-    ids.  A query probes each table until its buckets hold ``share`` of all vectors and ``least``
-    of them, so a table of up to ``least`` vectors is searched whole.  Columns: ``query_id``,
-    ``rank`` from 1, ``vec_id``, ``score`` (the distance in double precision); ties go to the
+    ids.  A query probes each table until its buckets hold ``share`` of all vectors, and more than
+    ``k`` of them.  The default suits vectors that are nearly random, whose neighbours hardly stand
+    out; where they do, a small ``share`` of several ``tables`` finds them with far less work.
+    Columns: ``query_id``, ``rank`` from 1, ``vec_id``, ``score`` (the distance in double precision); ties go to the
     smaller id.  Vectors that are NULL, zero, of another length than most, or hold NULL or
     non-finite components take no part, nor do rows without id; an id that repeats counts once,
     at its nearest vector.
@@ -91,14 +92,14 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, *, k: int = 10, tab
             for table in range(tables):
                 order = np.argsort(-axis_scores(rows, table), axis=1, kind="stable")
                 before = np.cumsum(held[table][order], axis=1) - held[table][order]
-                wanted = (before < max(share * held[table].sum(), least)) & (held[table][order] > 0)
+                wanted = (before < max(share * held[table].sum(), k + 1)) & (held[table][order] > 0)
                 row, place = np.nonzero(wanted)
                 bucket = order[row, place]
                 copies = blocks[table][bucket]
                 row, bucket = np.repeat(row, copies), np.repeat(bucket, copies)
                 block = np.arange(len(row)) - np.repeat(np.cumsum(copies) - copies, copies)
-                for k in range(0, len(row), 8_192):
-                    some = slice(k, k + 8_192)
+                for first in range(0, len(row), 8_192):
+                    some = slice(first, first + 8_192)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(row[some]), table, np.int32)),
                          pa.array(bucket[some].astype(np.int32)), pa.array(block[some].astype(np.int32)),

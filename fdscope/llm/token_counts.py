@@ -4,13 +4,15 @@ The best segmentation of a word needs the best scores of all its beginnings.  Wo
 beginnings, so the distinct words of the texts go into a trie whose nodes hold the forward score
 and the number of tokens of the beginning they stand for: each is computed once, and a word's
 count is stored at its last node.  The trie lives in the Python worker and starts again at
-``TRIE_NODES`` nodes, which bounds memory and changes no count.
+``TRIE_NODES`` nodes, and a very long word, such as encoded data, leaves only its first letters
+there.  That bounds memory and changes no count.
 """
 
 from __future__ import annotations
 
 import os
 from array import array
+from collections import deque
 from functools import lru_cache
 from math import log
 
@@ -20,24 +22,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TRIE_NODES = 1_500_000
+SHARED_LETTERS = 1_000  # letters of a word that go into the trie; longer words rarely share more
+UNKNOWN_PENALTY = 10.0  # how far a character without a piece scores below the worst piece
 MARKER = "▁"
 
 
 class WordTrie(dict):
     """Token counts by word; a word that is missing is inserted in the trie and counted.
 
-    Pieces are scored by Zipf's law on their rank.  Ties go to fewer tokens.
+    A unigram vocabulary is scored by its own log probabilities.  Vocabularies that only rank
+    their pieces, by whole numbers, are scored by Zipf's law on the rank.  Ties go to fewer
+    tokens.  A character without a piece is spelt in bytes, or one token where there are none.
     """
 
     def __init__(self, model_file: str) -> None:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        ids = [i for i in range(model.get_piece_size())
-               if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+        pieces = range(model.get_piece_size())
+        ids = [i for i in pieces if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         ids.sort(key=lambda i: (-model.get_score(i), i))
-        total = log(len(ids)) + 0.5772
-        self.scores = {model.id_to_piece(i): -log(rank + 1) - log(total) for rank, i in enumerate(ids)}
+        scores = [model.get_score(i) for i in ids]
+        if all(score == int(score) for score in scores):
+            total = log(len(ids)) + 0.5772
+            scores = [-log(rank) - log(total) for rank in range(1, len(ids) + 1)]
+            self.byte_score, self.letter_score = -2 * log(len(ids)), 0.0
+        else:
+            self.byte_score, self.letter_score = 0.0, scores[-1] - UNKNOWN_PENALTY
+        self.scores = {model.id_to_piece(i): score for i, score in zip(ids, scores)}
         self.endings = {p[k:] for p in self.scores for k in range(len(p))}
-        self.byte_score = -2 * log(len(ids))  # a character without a piece is spelt in bytes
+        self.longest = max(map(len, self.scores))
+        self.spelt_in_bytes = any(map(model.is_byte, pieces))
         self.start_again()
 
     def start_again(self) -> None:
@@ -48,35 +61,45 @@ class WordTrie(dict):
     def __missing__(self, word: str) -> int:
         if len(self.best) > TRIE_NODES:
             self.start_again()
-        self[word] = found = self._insert(MARKER + word)
+        found = self._insert(MARKER + word)
+        if len(word) <= SHARED_LETTERS:
+            self[word] = found
         return found
 
     def _insert(self, word: str) -> int:
-        node, path, following = 0, [0], self.next
+        """The word's tokens.  Past ``SHARED_LETTERS`` only the latest scores are kept, not nodes."""
+        node, following, best, tokens = 0, self.next, self.best, self.tokens
+        before = deque([(0.0, 0)], self.longest)  # score and tokens of the latest beginnings
         for end, letter in enumerate(word, 1):
+            if end > SHARED_LETTERS:
+                before.append(self._forward(word, end, before))
+                continue
             edge = node << 21 | ord(letter)
             node = following.get(edge, 0)
             if not node:
-                node = following[edge] = len(self.best)
-                self._forward(word, end, path)
-            path.append(node)
-        return self.tokens[node]
-
-    def _forward(self, word: str, end: int, path: list[int]) -> None:
-        """Add a node: the best way to write ``word[:end]``, from the nodes of its beginnings."""
-        best, tokens = self.best, self.tokens
-        spelt = len(word[end - 1].encode())
-        score, count = best[path[-1]] + spelt * self.byte_score, tokens[path[-1]] + spelt
-        for start in range(end - 1, -1, -1):
-            piece = word[start:end]
+                node = following[edge] = len(best)
+                score, count = self._forward(word, end, before)
+                best.append(score)
+                tokens.append(count)
+            before.append((best[node], tokens[node]))
+        return before[-1][1]
+
+    def _forward(self, word: str, end: int, before: deque) -> tuple[float, int]:
+        """Score and tokens of the best way to write ``word[:end]``, from those of its beginnings."""
+        size = len(word[end - 1].encode())
+        score, count = before[-1]
+        score += size * self.byte_score + self.letter_score
+        count += size if self.spelt_in_bytes else 1
+        for length in range(1, min(end, self.longest) + 1):
+            piece = word[end - length:end]
             if piece not in self.endings:
                 break
             if piece in self.scores:
-                through = best[path[start]] + self.scores[piece]
-                if through > score or through == score and tokens[path[start]] < count - 1:
-                    score, count = through, tokens[path[start]] + 1
-        best.append(score)
-        tokens.append(count)
+                through, fewer = before[-length]
+                through += self.scores[piece]
+                if through > score or through == score and fewer < count - 1:
+                    score, count = through, fewer + 1
+        return score, count
 
 
 @lru_cache(maxsize=2)
