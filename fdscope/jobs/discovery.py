@@ -23,6 +23,7 @@ from ..plans.criteria import Custom, Delta, Exact, Soft, is_numeric
 from ..plans.discovery import (DEPENDENCY_SCHEMA, all_candidates, discover, evaluate_candidates,
                                lhs_text, validate)
 from ..plans.keys import minimal_keys as find_minimal_keys
+from ..plans.ordering import columns_rising_together
 from ..plans.sampling import estimate_confidence
 from ..sources.tables import read_parquet_table
 
@@ -172,6 +173,11 @@ def station_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_parquet_table(spark, base_dir, "station_hours")
 
 
+def order_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns of the hourly table that rise together, to choose sort and partition columns."""
+    return columns_rising_together(station_hours(spark, base_dir))
+
+
 def station_hours_minimal_fds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Minimal exact dependencies among all 22 columns of the hourly station table."""
     return discover(station_hours(spark, base_dir), Exact())
