@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .shared import saved
+from .shared import join_in_parts, parts_used, saved
 
 BLOCK = 2_048  # fingerprints of one group that a task compares with as many others at once
 
@@ -85,10 +85,11 @@ def link_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
     masked = [F.xxhash64(F.lit(k), F.col("fingerprint").bitwiseAND(F.lit(_signed(m))))
               for k, m in enumerate(covering_masks(radius))]
     members = distinct.select("fingerprint", F.explode(F.array(*masked)).alias("key"))
-    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("size"),
+                                        parts_used("fingerprint").alias("parts")).where("size > 1")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     # a group of several blocks is dealt out to a task for each pair of blocks
-    dealt = (members.join(shared, "key")
+    dealt = (join_in_parts(members, shared, "key", "fingerprint")
              .select("key", "fingerprint", blocks.alias("blocks"),
                      F.pmod(F.xxhash64("fingerprint"), blocks).cast("int").alias("own"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -142,11 +143,14 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 4, radius: in
     zero and link like others.  Repeated rows stay; a component without any id has a NULL name.
     """
     hashed = saved(fingerprints(docs, shingle_words, id_col, text_col))
-    distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"),
+                                                 parts_used("doc_id").alias("copies"))
     roots = connected_components(link_fingerprints(distinct.select("fingerprint"), radius))
     named = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
-        .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    names = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = named.join(names, "root").select("fingerprint", "component_id")
-    return hashed.join(named, "fingerprint").select(
+        .select("fingerprint", "first_id", "copies", F.coalesce("root", "fingerprint").alias("root"))
+    names = named.groupBy("root").agg(F.min("first_id").alias("component_id"),
+                                      parts_used("fingerprint").alias("parts"))
+    named = join_in_parts(named, names, "root", "fingerprint") \
+        .select("fingerprint", "component_id", F.col("copies").alias("parts"))
+    return join_in_parts(hashed, named, "fingerprint", "doc_id").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

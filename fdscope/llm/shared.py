@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..session import work_path
 
 BLOCK_BYTES = 4_000_000  # text handled at once inside a task; one longer text is its own block
+PARTS = 64  # tasks that may share the rows of one key in a join
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -23,6 +24,26 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _part(spread_by: str) -> Column:
+    return F.pmod(F.xxhash64(spread_by), F.lit(PARTS)).cast("int")
+
+
+def parts_used(spread_by: str) -> Column:
+    """Aggregate naming, as bits, the parts that a group's rows fall in by their ``spread_by``."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), _part(spread_by)))
+
+
+def join_in_parts(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join ``rows`` to the one row that ``groups`` has for their ``key``, a large group in many tasks.
+
+    ``groups`` has a column ``parts`` made by ``parts_used(spread_by)``.  Its rows are repeated once
+    for each part in use, so small groups cost no more than their own rows.
+    """
+    used = F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: F.getbit("parts", part) == 1)
+    groups = groups.withColumn("part", F.explode(used)).drop("parts")
+    return rows.withColumn("part", _part(spread_by)).join(groups, [key, "part"]).drop("part")
+
+
 def fold(doc_id: str, folds: int) -> Column:
     """Which of ``folds`` folds a document falls in: crc32 of its id as text; NULL ids fall in 0."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds, F.lit(0))

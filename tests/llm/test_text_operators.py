@@ -18,6 +18,7 @@ from fdscope.llm.decontamination import ItemIndex, find_benchmark_passages
 from fdscope.llm.near_duplicates import near_duplicate_groups
 from fdscope.llm.pieces import decode_pieces, encode_pieces
 from fdscope.llm.quality import score_quality
+from fdscope.llm.shared import join_in_parts, parts_used
 from fdscope.llm.token_counts import count_tokens, word_trie
 from fdscope.llm.token_files import read_token_files, write_token_files
 from fdscope.llm.toxicity import score_toxicity
@@ -223,3 +224,13 @@ def test_pipeline_filters_and_encodes(spark):
         spark.createDataFrame(data, schema).write.parquet(f"{base}/{name}.parquet")
     kept = corpus_pipeline.run(spark, base)
     assert {r.doc_id for r in kept.select(F.col("doc_id")).collect()} == set(range(300))
+
+
+def test_large_groups_meet_their_summary_in_parts(spark):
+    rows = spark.range(3_000).selectExpr("if(id < 2500, 0, id) as key", "nullif(id % 1000, 7) as value")
+    groups = rows.groupBy("key").agg(F.count("*").alias("size"), parts_used("value").alias("parts"))
+    joined = join_in_parts(rows, groups, "key", "value")
+    assert joined.columns == ["key", "value", "size"]
+    plain = rows.join(groups.drop("parts"), "key")
+    assert plain_rows(joined, "key", "value", "size") == plain_rows(plain, "key", "value", "size")
+    assert groups.where("key = 0").select(F.bit_count("parts")).first()[0] == 64
