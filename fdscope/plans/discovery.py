@@ -252,7 +252,7 @@ def _rows_frame(spark: SparkSession, columns: Sequence[str], found, kind: str) -
 
 def validate(df: DataFrame, candidates: Iterable[tuple[Iterable[str], str]],
              criterion: Criterion | None = None, plan: str | None = None,
-             with_metric: bool = False, persist: bool = False,
+             with_metric: bool = False, persist: bool = True,
              sets_per_batch: int = evidence.DEFAULT_SETS_PER_BATCH) -> DataFrame:
     """Test a caller's batch of candidates ``(lhs names, rhs name)`` in one pass.
 

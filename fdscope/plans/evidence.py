@@ -17,13 +17,20 @@ Only statistics -- at most one row per candidate or set, never growing with the
 data -- are collected to the driver.  Every aggregate is algebraic (count, min,
 max, sum), so Spark combines map-side before each shuffle and a hot key that
 holds a third of the rows costs one partial row per task, not a skewed reducer.
+
+In a large table most groups are small and nothing is combined map-side.  There a
+row is shuffled once per *home*, a column shared by many sets, and all sets with
+that home are grouped where the row arrives: rows equal in a set are equal in its
+home too.  Sets of few groups, and rows whose home value is very common, keep to
+the shuffle of combined groups.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
-from typing import Iterable, Sequence
+import math
+from dataclasses import dataclass, field, replace
+from typing import Callable, Iterable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -37,7 +44,25 @@ Candidate = tuple[tuple[int, ...], int]
 #: column sets per Spark job; bounds what one job shuffles
 DEFAULT_SETS_PER_BATCH = 2048
 
-_SETS_TYPE = "array<struct<sid:int,cols:array<int>,rhs:array<int>>>"
+#: rows with one value of a column that a single task may group; smaller tables have no homes
+COMMON_ROWS = 100_000
+#: sets with at most this many groups are combined map-side
+FEW_GROUPS = 5_000
+#: groups that a task builds for the rows it gets, over all sets
+GROUPS_PER_TASK = 1_000_000
+#: rows read to tell common values and how many values a column has
+SAMPLE_ROWS = 200_000
+
+_SETS_TYPE = "array<array<struct<sid:int,cols:array<int>,rhs:array<int>>>>"
+
+
+@dataclass
+class Layout:
+    """Size of a table and, per column, its number of values in a sample and the codes of common ones."""
+
+    rows: int
+    values: list[int]
+    common: list[list[int]]
 
 
 @dataclass
@@ -49,6 +74,25 @@ class Prepared:
     dtypes: list[T.DataType]
     rhs_dtypes: dict[int, T.DataType] = field(default_factory=dict)
     by: list[str] = field(default_factory=list)
+    _layout: Layout | None = None
+
+    @property
+    def layout(self) -> Layout:
+        """Measured once.  It decides where rows are grouped, never what a group holds."""
+        if self._layout is None:
+            rows, n = self.df.count(), len(self.names)
+            self._layout = Layout(rows, [0] * n, [[] for _ in range(n)])
+            if rows > COMMON_ROWS:
+                share = min(1.0, SAMPLE_ROWS / rows)
+                least = max(COMMON_ROWS, rows / 1000) * share
+                codes = F.posexplode(F.array(*[home_code(i) for i in range(n)])).alias("i", "code")
+                counts = self.df.sample(share, seed=1).select(codes).groupBy("i", "code").count()
+                for row in counts.groupBy("i").agg(
+                        F.count(F.lit(1)).alias("values"),
+                        F.collect_list(F.when(F.col("count") >= least, F.col("code"))).alias("common")).collect():
+                    self._layout.values[row["i"]] = row["values"]
+                    self._layout.common[row["i"]] = row["common"]
+        return self._layout
 
     @property
     def by_cols(self) -> list[str]:
@@ -149,16 +193,78 @@ def value_codes(columns: Sequence[str], salt: int) -> Column:
                      for c in columns])
 
 
+def home_code(i: int) -> Column:
+    """A 32-bit code of column ``i`` and the row's value in it, NULL included.
+
+    Values that share a code only meet in one task; groups have keys of their own.
+    """
+    return F.hash(F.lit(i), F.col(f"c{i}").isNull(), F.col(f"c{i}"))
+
+
+def grouped_by_set(prep: Prepared, sets: Sequence[tuple[int, ...]],
+                   group: Callable[[DataFrame, list[str]], DataFrame], one_in: int = 1,
+                   rhs_of: dict | None = None, carry: Sequence[Column] = (),
+                   read: dict | None = None) -> DataFrame:
+    """``group(rows, key)`` over the rows of ``rows_by_set``, for each set with all rows of a group.
+
+    ``key`` has the columns that ``group`` groups by besides the set's own key.  ``read`` names
+    the right-hand columns read for each set; others may be NULL.
+    """
+    layout, read = prep.layout, read or rhs_of or {}
+
+    def groups_at_most(s: tuple[int, ...]) -> int:
+        # rows are counted per right-hand value where ``rhs_of`` is given
+        return math.prod(layout.values[i] for i in s) * max([layout.values[r] for r in (rhs_of or {}).get(s, ())] + [1])
+    homes = {s: max(s, key=lambda i: layout.values[i]) for s in sets
+             if layout.rows > COMMON_ROWS and groups_at_most(s) > FEW_GROUPS}
+    combined = [s for s in sets if s not in homes]
+    used = sorted(set(homes.values()))
+    place = {s: used.index(homes[s]) if s in homes else len(used) for s in sets}
+    if not homes:
+        return group(rows_by_set(prep, sets, one_in, rhs_of, carry), ["sid"])
+    # a row goes to each home once; without a home code its groups are combined map-side
+    options = [F.struct(F.lit(n).alias("place"),
+                        F.when(~home_code(i).isin(layout.common[i]), home_code(i)).alias("home")
+                        if layout.common[i] else home_code(i).alias("home")) for n, i in enumerate(used)]
+    if combined:
+        options.append(F.struct(F.lit(len(used)).alias("place"), F.lit(None).cast("int").alias("home")))
+    dealt = prep.df.select("*", F.inline(F.array(*options)))
+    # only the columns that a place reads travel there
+    for i in range(len(prep.names)):
+        for name, places in ((f"c{i}", {place[s] for s in sets if i in s or i in read.get(s, ())}),
+                             (f"v{i}", {place[s] for s in sets if i in read.get(s, ())})):
+            if name in prep.df.columns and len(places) <= len(used):
+                dealt = dealt.withColumn(name, F.when(F.col("place").isin(*places), F.col(name)))
+    entries = sum(len((rhs_of or {}).get(s, (0,))) for s in homes)
+    tasks = math.ceil(layout.rows * entries / one_in / GROUPS_PER_TASK)
+    cores = prep.df.sparkSession.sparkContext.defaultParallelism
+    near = dealt.where(F.col("home").isNotNull() & (F.pmod("home", F.lit(one_in)) == 0)) \
+        .repartition(max(tasks, cores), "home")
+    found = group(rows_by_set(replace(prep, df=near), sets, 1, rhs_of, [*carry, F.col("home")], place),
+                  ["home", "sid"]).drop("home")
+    if combined or any(layout.common[i] for i in used):
+        rest = replace(prep, df=dealt.where(F.col("home").isNull()))
+        found = found.unionByName(group(rows_by_set(rest, sets, one_in, rhs_of, carry, place), ["sid"]))
+    return found
+
+
 def rows_by_set(prep: Prepared, sets: Sequence[tuple[int, ...]], one_in: int = 1,
-                 rhs_of: dict | None = None, carry: Sequence[Column] = ()) -> DataFrame:
+                 rhs_of: dict | None = None, carry: Sequence[Column] = (),
+                 place: dict | None = None) -> DataFrame:
     """Every row once per column set: ``sid`` (place in ``sets``), the ``by`` columns, the
     key ``k1, k2`` of the row's values in the set, ``rhs`` (``rhs_of`` the set) and ``carry``.
+
+    With ``place`` a row is expanded only for the sets whose place its column ``place`` names.
     """
-    spec = json.dumps([{"sid": n, "cols": list(s), "rhs": sorted((rhs_of or {}).get(s, ()))}
-                       for n, s in enumerate(sets)])
+    spec = [[] for _ in range(max(place.values()) + 1 if place else 1)]
+    for n, s in enumerate(sets):
+        spec[place[s] if place else 0].append(
+            {"sid": n, "cols": list(s), "rhs": sorted((rhs_of or {}).get(s, ()))})
+    wanted = F.get(F.from_json(F.lit(json.dumps(spec)), _SETS_TYPE), F.col("place") if place else F.lit(0))
     keys = [f"c{i}" for i in range(len(prep.names))]
-    rows = prep.df.select(*prep.by_cols, *carry, value_codes(keys, 1).alias("_p"), value_codes(keys, 2).alias("_q"))
-    rows = rows.select("*", F.explode(F.from_json(F.lit(spec), _SETS_TYPE)).alias("_s"))
+    rows = prep.df.select(*prep.by_cols, *carry, value_codes(keys, 1).alias("_p"), value_codes(keys, 2).alias("_q"),
+                          wanted.alias("_sets"))
+    rows = rows.select("*", F.explode("_sets").alias("_s")).drop("_sets")
 
     def key(codes: str) -> Column:
         # a set shorter than the longest one reads NULL codes past its end
@@ -183,7 +289,7 @@ def group_counts(prep: Prepared, sets: Sequence[tuple[int, ...]],
     sets = sorted(set(sets), key=lambda s: (len(s), s))
     counts = {} if by else {s: 0 for s in sets}
     for batch in _batches(sets, sets_per_batch):
-        groups = rows_by_set(prep, batch).select("sid", *by, "k1", "k2").distinct()
+        groups = grouped_by_set(prep, batch, lambda rows, key: rows.select(*key, *by, "k1", "k2").distinct())
         for row in groups.groupBy("sid", *by).count().collect():
             s = batch[row["sid"]]
             counts[(s, tuple(row[c] for c in by)) if by else s] = row["count"]
@@ -213,9 +319,9 @@ def extremes_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: Cr
     out = {c: {"groups": 0, "failing": 0, "metric": None, "exact_fail": 0} for c in candidates}
     for batch in _batches(sorted(by_set, key=lambda s: (len(s), s)), sets_per_batch):
         wanted = sorted({r for s in batch for r in by_set[s]})
-        rows = rows_by_set(prep, batch, one_in, carry=[prep.comparable(r).alias(f"r{r}") for r in wanted]
-                            + [F.col(prep.rhs_col(r)).alias(f"raw{r}") for r in wanted
-                               if criterion.value_aggregate(F.lit(None)) is not None])
+        values = [prep.comparable(r).alias(f"r{r}") for r in wanted] \
+            + [F.col(prep.rhs_col(r)).alias(f"raw{r}") for r in wanted
+               if criterion.value_aggregate(F.lit(None)) is not None]
         aggs, reduced = [F.count(F.lit(1)).alias("rows")], [F.count(F.lit(1)).alias("groups")]
         for r in wanted:
             c, lo, hi, nn = F.col(f"r{r}"), F.col(f"lo{r}"), F.col(f"hi{r}"), F.col(f"nn{r}")
@@ -235,7 +341,9 @@ def extremes_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: Cr
             if with_metric:
                 m = criterion.extremes_metric(lo, hi, prep.rhs_dtype(r), prep.names[r])
                 reduced.append(F.max(m).alias(f"metric{r}"))
-        for row in rows.groupBy("sid", "k1", "k2").agg(*aggs).groupBy("sid").agg(*reduced).collect():
+        groups = grouped_by_set(prep, batch, lambda rows, key: rows.groupBy(*key, "k1", "k2").agg(*aggs),
+                                one_in, carry=values, read=by_set)
+        for row in groups.groupBy("sid").agg(*reduced).collect():
             row = row.asDict()
             lhs = batch[row["sid"]]
             for r in by_set[lhs]:
@@ -275,13 +383,18 @@ def frequency_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: C
         group_aggs.append(custom.alias("custom"))
     ok = criterion.frequency_pass(F.col("top"), F.col("total"), F.col("values"), F.col("non_null_values"),
                                   F.col("custom") if custom is not None else None)
+
+    def per_group(rows: DataFrame, key: list[str]) -> DataFrame:
+        group = [*key, "r", *by, "k1", "k2"]
+        rows = rows.select(*key, *by, "k1", "k2", "_v", "_w", F.explode("rhs").alias("r"))
+        return (rows.select(*group, F.get("_v", F.col("r")).alias("v1"), F.get("_w", F.col("r")).alias("v2"))
+                .groupBy(*group, "v1", "v2").agg(F.count(F.lit(1)).alias("n"))
+                .groupBy(*group).agg(*group_aggs))
+
     for batch in _batches(sorted(by_set, key=lambda s: (len(s), s)), sets_per_batch):
-        rows = rows_by_set(prep, batch, one_in, by_set, [value_codes(tested, 1).alias("_v"), value_codes(tested, 2).alias("_w")])
-        rows = rows.select("sid", *by, "k1", "k2", "_v", "_w", F.explode("rhs").alias("r"))
-        group = ["sid", "r", *by, "k1", "k2"]
-        counts = (rows.select(*group, F.get("_v", F.col("r")).alias("v1"), F.get("_w", F.col("r")).alias("v2"))
-                  .groupBy(*group, "v1", "v2").agg(F.count(F.lit(1)).alias("n")))
-        stats = counts.groupBy(*group).agg(*group_aggs).groupBy("sid", "r", *by).agg(
+        groups = grouped_by_set(prep, batch, per_group, one_in, by_set,
+                                [value_codes(tested, 1).alias("_v"), value_codes(tested, 2).alias("_w")])
+        stats = groups.groupBy("sid", "r", *by).agg(
             F.count(F.lit(1)).alias("groups"),
             F.count_if(~ok).alias("failing"),
             F.sum("top").alias("sum_top"),
