@@ -146,7 +146,7 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 4, radius: in
     distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"),
                                                  parts_used("doc_id").alias("copies"))
     roots = connected_components(link_fingerprints(distinct.select("fingerprint"), radius))
-    named = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
+    named = distinct.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left") \
         .select("fingerprint", "first_id", "copies", F.coalesce("root", "fingerprint").alias("root"))
     names = named.groupBy("root").agg(F.min("first_id").alias("component_id"),
                                       parts_used("fingerprint").alias("parts"))

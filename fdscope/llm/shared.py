@@ -37,11 +37,12 @@ def join_in_parts(rows: DataFrame, groups: DataFrame, key: str, spread_by: str)
     """Join ``rows`` to the one row that ``groups`` has for their ``key``, a large group in many tasks.
 
     ``groups`` has a column ``parts`` made by ``parts_used(spread_by)``.  Its rows are repeated once
-    for each part in use, so small groups cost no more than their own rows.
+    for each part in use, so small groups cost no more than their own rows.  Their number grows with
+    the table and what Spark expects of it can be far too low, so they are never sent to every task.
     """
     used = F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: F.getbit("parts", part) == 1)
     groups = groups.withColumn("part", F.explode(used)).drop("parts")
-    return rows.withColumn("part", _part(spread_by)).join(groups, [key, "part"]).drop("part")
+    return rows.withColumn("part", _part(spread_by)).join(groups.hint("merge"), [key, "part"]).drop("part")
 
 
 def fold(doc_id: str, folds: int) -> Column:

@@ -4,8 +4,11 @@ import os
 import random
 import string
 
+from pyspark.sql import functions as F
+
 from fdscope.llm import decontamination, token_counts
 from fdscope.llm.decontamination import find_benchmark_passages
+from fdscope.llm.shared import join_in_parts, parts_used
 from fdscope.llm.token_counts import MARKER, WordTrie
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -52,3 +55,12 @@ def test_a_benchmark_in_several_sets_gives_the_same_passages(spark, monkeypatch)
         with monkeypatch.context() as smaller:
             smaller.setattr(decontamination, name, limit)
             assert sorted(map(repr, find_benchmark_passages(docs, benchmark).collect())) == sorted(map(repr, whole))
+
+
+def test_group_summaries_are_not_sent_to_every_task(spark):
+    rows = spark.range(1000).selectExpr("id % 10 AS key", "id AS member")
+    groups = rows.groupBy("key").agg(F.max("member").alias("most"), parts_used("member").alias("parts"))
+    joined = join_in_parts(rows, groups, "key", "member")
+    assert joined.where("most = 990 + key").count() == 1000
+    joined.collect()
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
