@@ -52,8 +52,7 @@ def candidate_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fd_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups breaking exactness (NULL counting as a value) per one-column candidate."""
-    v = validate(readings(spark, base_dir), _single_column_candidates(), Exact(),
-                 plan="frequency")
+    v = validate(readings(spark, base_dir), _single_column_candidates(), Exact())
     return v.select("lhs", "rhs", F.col("failing").alias("violating_groups"), "holds")
 
 

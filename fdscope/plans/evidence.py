@@ -21,8 +21,8 @@ holds a third of the rows costs one partial row per task, not a skewed reducer.
 In a large table most groups are small and nothing is combined map-side.  There a
 row is shuffled once per *home*, a column shared by many sets, and all sets with
 that home are grouped where the row arrives: rows equal in a set are equal in its
-home too.  Sets of few groups, and rows whose home value is very common, keep to
-the shuffle of combined groups.
+home too.  Sets with far fewer groups than a task has rows, and rows whose home value
+is very common, keep to the shuffle of combined groups.
 """
 
 from __future__ import annotations
@@ -48,6 +48,8 @@ DEFAULT_SETS_PER_BATCH = 2048
 COMMON_ROWS = 100_000
 #: sets with at most this many groups are combined map-side
 FEW_GROUPS = 5_000
+#: so are sets that have, in one task, a group for this many rows or more
+ROWS_PER_GROUP = 10
 #: groups that a task builds for the rows it gets, over all sets
 GROUPS_PER_TASK = 1_000_000
 #: rows read to tell common values and how many values a column has
@@ -58,11 +60,16 @@ _SETS_TYPE = "array<array<struct<sid:int,cols:array<int>,rhs:array<int>>>>"
 
 @dataclass
 class Layout:
-    """Size of a table and, per column, its number of values in a sample and the codes of common ones."""
+    """Size of a table and, per column, its number of values in a sample and the codes of common ones.
+
+    ``in_task`` estimates from above how many values of a column one task reads.
+    """
 
     rows: int
     values: list[int]
     common: list[list[int]]
+    task_rows: float = 0
+    in_task: list[float] = field(default_factory=list)
 
 
 @dataclass
@@ -80,18 +87,22 @@ class Prepared:
     def layout(self) -> Layout:
         """Measured once.  It decides where rows are grouped, never what a group holds."""
         if self._layout is None:
-            rows, n = self.df.count(), len(self.names)
-            self._layout = Layout(rows, [0] * n, [[] for _ in range(n)])
+            parts = self.df.select(F.spark_partition_id().alias("part")).groupBy("part").count().collect()
+            rows, n = sum(p["count"] for p in parts), len(self.names)
+            self._layout = Layout(rows, [0] * n, [[] for _ in range(n)], rows / max(len(parts), 1), [0] * n)
             if rows > COMMON_ROWS:
                 share = min(1.0, SAMPLE_ROWS / rows)
                 least = max(COMMON_ROWS, rows / 1000) * share
                 codes = F.posexplode(F.array(*[home_code(i) for i in range(n)])).alias("i", "code")
                 counts = self.df.sample(share, seed=1).select(codes).groupBy("i", "code").count()
                 for row in counts.groupBy("i").agg(
-                        F.count(F.lit(1)).alias("values"),
+                        F.count(F.lit(1)).alias("values"), F.count_if(F.col("count") == 1).alias("once"),
                         F.collect_list(F.when(F.col("count") >= least, F.col("code"))).alias("common")).collect():
                     self._layout.values[row["i"]] = row["values"]
                     self._layout.common[row["i"]] = row["common"]
+                    # past the sample, a row brings a new value at most as often as values were seen once
+                    more = max(0.0, self._layout.task_rows / (rows * share) - 1)
+                    self._layout.in_task[row["i"]] = row["values"] + more * row["once"]
         return self._layout
 
     @property
@@ -211,12 +222,17 @@ def grouped_by_set(prep: Prepared, sets: Sequence[tuple[int, ...]],
     the right-hand columns read for each set; others may be NULL.
     """
     layout, read = prep.layout, read or rhs_of or {}
+    values, few, held = layout.in_task, layout.task_rows / ROWS_PER_GROUP, 0
 
-    def groups_at_most(s: tuple[int, ...]) -> int:
+    def groups_at_most(s: tuple[int, ...]) -> float:
         # rows are counted per right-hand value where ``rhs_of`` is given
-        return math.prod(layout.values[i] for i in s) * max([layout.values[r] for r in (rhs_of or {}).get(s, ())] + [1])
-    homes = {s: max(s, key=lambda i: layout.values[i]) for s in sets
-             if layout.rows > COMMON_ROWS and groups_at_most(s) > FEW_GROUPS}
+        return math.prod(values[i] for i in s) * max([values[r] for r in (rhs_of or {}).get(s, ())] + [1])
+    homes = {}
+    for s in sorted(sets, key=groups_at_most) if layout.rows > COMMON_ROWS else ():
+        groups = groups_at_most(s)
+        held += groups * len((rhs_of or {}).get(s, (0,)))
+        if groups > FEW_GROUPS and (groups > few or held > GROUPS_PER_TASK):
+            homes[s] = max(s, key=lambda i: layout.values[i])
     combined = [s for s in sets if s not in homes]
     used = sorted(set(homes.values()))
     place = {s: used.index(homes[s]) if s in homes else len(used) for s in sets}

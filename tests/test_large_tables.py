@@ -51,3 +51,18 @@ def test_sets_that_share_a_home_are_grouped_after_one_shuffle(spark, monkeypatch
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len([line for line in exchanges if "home" in line]) == 1
     assert not [line for line in exchanges if "k1" in line]
+
+
+def test_a_column_with_few_values_per_task_takes_no_rows_to_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(evidence, "COMMON_ROWS", 3000)
+    monkeypatch.setattr(evidence, "FEW_GROUPS", 10)
+    rows = spark.range(0, 8000, 1, 4).selectExpr("id % 150 AS sensor", "id % 100 AS site", "id AS reading")
+    prep = evidence.prepare(rows, persist=False)
+
+    def exchanges(sets):
+        groups = evidence.grouped_by_set(prep, sets, lambda rows, key: rows.select(*key, "k1", "k2").distinct())
+        assert groups.count() == sum({0: 150, 1: 100, 2: 8000}[i] for i, in sets)
+        plan = groups._jdf.queryExecution().executedPlan().toString()
+        return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert not [line for line in exchanges([(0,), (1,)]) if "home" in line]
+    assert [line for line in exchanges([(0,), (2,)]) if "home" in line]
