@@ -22,18 +22,21 @@ In a large table most groups are small and nothing is combined map-side.  There
 row is shuffled once per *home*, a column shared by many sets, and all sets with
 that home are grouped where the row arrives: rows equal in a set are equal in its
 home too.  Sets with far fewer groups than a task has rows, and rows whose home value
-is very common, keep to the shuffle of combined groups.
+is very common, keep to the shuffle of combined groups.  The more rows there are, the
+fewer homes share a job, and each job's shuffle files go when it ends, so the disk in use
+at once doesn't grow with the number of sets.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
-from typing import Callable, Iterable, Sequence
+from typing import Callable, Iterable, Iterator, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,6 +55,8 @@ FEW_GROUPS = 5_000
 ROWS_PER_GROUP = 10
 #: groups that a task builds for the rows it gets, over all sets
 GROUPS_PER_TASK = 1_000_000
+#: rows that one job sends to homes; with more rows than this, each home has a job of its own
+ROWS_PER_JOB = 20_000_000
 #: rows read to tell common values and how many values a column has
 SAMPLE_ROWS = 200_000
 
@@ -193,9 +198,36 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(2 * cores)
 
 
-def _batches(items: list, size: int) -> Iterable[list]:
-    for i in range(0, len(items), size):
-        yield items[i:i + size]
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries made and run inside delete their shuffle files when they end.
+
+    Otherwise these stay until the garbage collector finds the query, long after a search is over.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _collected(prep: Prepared, sets: list[tuple[int, ...]], size: int, statistics: Callable[..., DataFrame],
+               one_in: int = 1, rhs_of: dict | None = None) -> Iterator[tuple[list, list]]:
+    """``sets`` in batches, each with the rows of ``statistics(batch, homes)`` for it.
+
+    A batch has at most ``size`` sets, and as many homes as ``ROWS_PER_JOB`` allows.
+    """
+    with short_lived_shuffles(prep.df.sparkSession):
+        for i in range(0, len(sets), size):
+            some = sets[i:i + size]
+            homes = homes_of(prep, some, rhs_of)
+            places = sorted({homes.get(s, -1) for s in some})
+            at_once = max(1, ROWS_PER_JOB * one_in // max(prep.layout.rows, 1))
+            for j in range(0, len(places), at_once):
+                batch = [s for s in some if homes.get(s, -1) in places[j:j + at_once]]
+                yield batch, statistics(batch, {s: homes[s] for s in batch if s in homes}).collect()
 
 
 def value_codes(columns: Sequence[str], salt: int) -> Column:
@@ -212,16 +244,9 @@ def home_code(i: int) -> Column:
     return F.hash(F.lit(i), F.col(f"c{i}").isNull(), F.col(f"c{i}"))
 
 
-def grouped_by_set(prep: Prepared, sets: Sequence[tuple[int, ...]],
-                   group: Callable[[DataFrame, list[str]], DataFrame], one_in: int = 1,
-                   rhs_of: dict | None = None, carry: Sequence[Column] = (),
-                   read: dict | None = None) -> DataFrame:
-    """``group(rows, key)`` over the rows of ``rows_by_set``, for each set with all rows of a group.
-
-    ``key`` has the columns that ``group`` groups by besides the set's own key.  ``read`` names
-    the right-hand columns read for each set; others may be NULL.
-    """
-    layout, read = prep.layout, read or rhs_of or {}
+def homes_of(prep: Prepared, sets: Sequence[tuple[int, ...]], rhs_of: dict | None = None) -> dict:
+    """The home of each set whose rows are better not combined before the shuffle."""
+    layout = prep.layout
     values, few, held = layout.in_task, layout.task_rows / ROWS_PER_GROUP, 0
 
     def groups_at_most(s: tuple[int, ...]) -> float:
@@ -233,6 +258,21 @@ def grouped_by_set(prep: Prepared, sets: Sequence[tuple[int, ...]],
         held += groups * len((rhs_of or {}).get(s, (0,)))
         if groups > FEW_GROUPS and (groups > few or held > GROUPS_PER_TASK):
             homes[s] = max(s, key=lambda i: layout.values[i])
+    return homes
+
+
+def grouped_by_set(prep: Prepared, sets: Sequence[tuple[int, ...]],
+                   group: Callable[[DataFrame, list[str]], DataFrame], one_in: int = 1,
+                   rhs_of: dict | None = None, carry: Sequence[Column] = (),
+                   read: dict | None = None, homes: dict | None = None) -> DataFrame:
+    """``group(rows, key)`` over the rows of ``rows_by_set``, for each set with all rows of a group.
+
+    ``key`` has the columns that ``group`` groups by besides the set's own key.  ``read`` names
+    the right-hand columns read for each set; others may be NULL.  ``homes`` are those of
+    ``homes_of`` unless given.
+    """
+    layout, read = prep.layout, read or rhs_of or {}
+    homes = homes_of(prep, sets, rhs_of) if homes is None else homes
     combined = [s for s in sets if s not in homes]
     used = sorted(set(homes.values()))
     place = {s: used.index(homes[s]) if s in homes else len(used) for s in sets}
@@ -304,9 +344,14 @@ def group_counts(prep: Prepared, sets: Sequence[tuple[int, ...]],
     by = prep.by_cols
     sets = sorted(set(sets), key=lambda s: (len(s), s))
     counts = {} if by else {s: 0 for s in sets}
-    for batch in _batches(sets, sets_per_batch):
-        groups = grouped_by_set(prep, batch, lambda rows, key: rows.select(*key, *by, "k1", "k2").distinct())
-        for row in groups.groupBy("sid", *by).count().collect():
+
+    def statistics(batch: list, homes: dict) -> DataFrame:
+        groups = grouped_by_set(prep, batch, lambda rows, key: rows.select(*key, *by, "k1", "k2").distinct(),
+                                homes=homes)
+        return groups.groupBy("sid", *by).count()
+
+    for batch, rows in _collected(prep, sets, sets_per_batch, statistics):
+        for row in rows:
             s = batch[row["sid"]]
             counts[(s, tuple(row[c] for c in by)) if by else s] = row["count"]
     return counts
@@ -333,7 +378,8 @@ def extremes_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: Cr
     """
     by_set = _rhs_by_set(candidates)
     out = {c: {"groups": 0, "failing": 0, "metric": None, "exact_fail": 0} for c in candidates}
-    for batch in _batches(sorted(by_set, key=lambda s: (len(s), s)), sets_per_batch):
+
+    def statistics(batch: list, homes: dict) -> DataFrame:
         wanted = sorted({r for s in batch for r in by_set[s]})
         values = [prep.comparable(r).alias(f"r{r}") for r in wanted] \
             + [F.col(prep.rhs_col(r)).alias(f"raw{r}") for r in wanted
@@ -358,8 +404,11 @@ def extremes_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: Cr
                 m = criterion.extremes_metric(lo, hi, prep.rhs_dtype(r), prep.names[r])
                 reduced.append(F.max(m).alias(f"metric{r}"))
         groups = grouped_by_set(prep, batch, lambda rows, key: rows.groupBy(*key, "k1", "k2").agg(*aggs),
-                                one_in, carry=values, read=by_set)
-        for row in groups.groupBy("sid").agg(*reduced).collect():
+                                one_in, carry=values, read=by_set, homes=homes)
+        return groups.groupBy("sid").agg(*reduced)
+
+    for batch, rows in _collected(prep, sorted(by_set, key=lambda s: (len(s), s)), sets_per_batch, statistics, one_in):
+        for row in rows:
             row = row.asDict()
             lhs = batch[row["sid"]]
             for r in by_set[lhs]:
@@ -407,10 +456,10 @@ def frequency_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: C
                 .groupBy(*group, "v1", "v2").agg(F.count(F.lit(1)).alias("n"))
                 .groupBy(*group).agg(*group_aggs))
 
-    for batch in _batches(sorted(by_set, key=lambda s: (len(s), s)), sets_per_batch):
+    def statistics(batch: list, homes: dict) -> DataFrame:
         groups = grouped_by_set(prep, batch, per_group, one_in, by_set,
-                                [value_codes(tested, 1).alias("_v"), value_codes(tested, 2).alias("_w")])
-        stats = groups.groupBy("sid", "r", *by).agg(
+                                [value_codes(tested, 1).alias("_v"), value_codes(tested, 2).alias("_w")], homes=homes)
+        return groups.groupBy("sid", "r", *by).agg(
             F.count(F.lit(1)).alias("groups"),
             F.count_if(~ok).alias("failing"),
             F.sum("top").alias("sum_top"),
@@ -419,9 +468,12 @@ def frequency_plan(prep: Prepared, candidates: Sequence[Candidate], criterion: C
             F.max("values").alias("max_values"),
             F.count_if(F.col("values") > 1).alias("exact_fail"),
             *[F.count_if(~check).alias(name) for name, check in checks.items()])
-        for row in stats.collect():
-            cand = (batch[row["sid"]], row["r"])
+
+    for batch, rows in _collected(prep, sorted(by_set, key=lambda s: (len(s), s)), sets_per_batch, statistics, one_in,
+                                  by_set):
+        for row in rows:
             found = row.asDict()
+            cand = (batch[found.pop("sid")], row["r"])
             if prep.overridden(row["r"]):
                 found["exact_fail"] = None
             out[(cand, tuple(row[c] for c in by)) if by else cand] = found

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from itertools import combinations
 
 import pytest
@@ -66,3 +67,33 @@ def test_a_column_with_few_values_per_task_takes_no_rows_to_the_shuffle(spark, m
         return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert not [line for line in exchanges([(0,), (1,)]) if "home" in line]
     assert [line for line in exchanges([(0,), (2,)]) if "home" in line]
+
+
+def test_homes_of_many_rows_get_jobs_of_their_own(table, monkeypatch):
+    expected = _all_statistics(table)
+    monkeypatch.setattr(evidence, "COMMON_ROWS", 300)
+    monkeypatch.setattr(evidence, "FEW_GROUPS", 10)
+    monkeypatch.setattr(evidence, "ROWS_PER_JOB", 2000)
+    grouped, jobs = evidence.grouped_by_set, []
+
+    def seen(prep, sets, *args, homes, **kwargs):
+        jobs.append({homes.get(s) for s in sets})
+        return grouped(prep, sets, *args, homes=homes, **kwargs)
+    monkeypatch.setattr(evidence, "grouped_by_set", seen)
+    assert _all_statistics(table) == expected
+    assert {len(homes) for homes in jobs} == {1} and len(jobs) > 3
+
+
+def test_shuffle_files_go_with_the_job_that_wrote_them(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    prep = evidence.prepare(spark.range(0, 1000, 1, 4).selectExpr("id", "id % 20 AS b"), persist=False)
+    assert prep.layout.rows == 1000
+
+    def files():
+        return {name for name in disk.getAllFiles().mkString("\n").splitlines() if "shuffle_" in name}
+    before = files()
+    assert evidence.group_counts(prep, [(0,), (1,)]) == {(0,): 1000, (1,): 20}
+    end = time.time() + 20
+    while files() - before and time.time() < end:
+        time.sleep(0.1)
+    assert not files() - before
