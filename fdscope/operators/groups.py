@@ -87,12 +87,12 @@ def candidate_pairs(df: DataFrame, candidates: Iterable[tuple[Sequence[str] | st
     ``inline`` unrolls.  Values are rendered as text so all candidates share one
     type (multi-column left-hand values are comma-joined); NULL stays NULL.
     """
+    candidates = [(_cols(lhs), rhs) for lhs, rhs in candidates]
+    # each cell becomes text once, however many candidates read it
+    text = {c: f"t{i}" for i, c in enumerate(sorted({c for lhs, rhs in candidates for c in (*lhs, rhs)}))}
     structs = []
     for lhs, rhs in candidates:
-        lhs = _cols(lhs)
-        lhs_value = (double_text(F.col(lhs[0])) if len(lhs) == 1
-                     else F.concat_ws(",", *[double_text(F.col(c)) for c in lhs]))
+        lhs_value = F.col(text[lhs[0]]) if len(lhs) == 1 else F.concat_ws(",", *[text[c] for c in lhs])
         structs.append(F.struct(F.lit(",".join(sorted(lhs))).alias("lhs"), F.lit(rhs).alias("rhs"),
-                                lhs_value.alias("lhs_value"),
-                                double_text(F.col(rhs)).alias("rhs_value")))
-    return df.select(F.inline(F.array(*structs)))
+                                lhs_value.alias("lhs_value"), F.col(text[rhs]).alias("rhs_value")))
+    return df.select([double_text(F.col(c)).alias(t) for c, t in text.items()]).select(F.inline(F.array(*structs)))

@@ -14,6 +14,7 @@ import pytest
 from fdscope import Delta, Exact, Soft, validate
 from fdscope.jobs import catalog, cleaning, discovery, evidence, rules
 from fdscope.jobs.discovery import MEASUREMENTS
+from fdscope.operators.groups import candidate_pairs
 
 NAN = "NaN"  # stands for NaN, so that it equals itself
 
@@ -206,3 +207,11 @@ def test_report_lists_every_dependency(spark, data_dir):
     small = f"{data_dir}/sf0.001"
     found = discovery.minimal_exact_fds(spark, small).collect()
     assert rows(catalog.fd_report(spark, small)) == sorted(repr((f"{r.lhs} -> {r.rhs}",)) for r in found)
+
+
+def test_pairs_turn_each_cell_into_text_once(spark):
+    rows = spark.range(3).selectExpr("id AS a", "id * 0.5D AS b", "id + 1 AS c")
+    pairs = candidate_pairs(rows, [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), (("a", "b"), "c")])
+    assert ("a,b", "c", "2,1.0", "3") in set(map(tuple, pairs.collect()))
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(" as string)") == 3
