@@ -10,20 +10,20 @@ and that part of every page, without the template's own text, is its main text.
 from __future__ import annotations
 
 import json
+import operator
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html import unescape
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOST_PARTS = 32  # parts of a host that separate tasks unite and extract
-SAMPLE = 8  # different pages of a host that show how common an element is
+MANY_COPIES = 1000  # copies of a page that are dealt to all parts of their host
 LEAST_PAGES = 3  # different pages that tell a template's text from an article's
 MAX_DEPTH = 40  # elements nested deeper count as part of the one at this depth, except an article
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
@@ -123,12 +123,12 @@ def _words(signature: str) -> set[str]:
 class Group:
     """A node of a wrapper: an element or a text, optional or repeated, with what it contains.
 
-    ``text`` stands for all text in it, and ``pages`` has the smallest hashes of pages with it.
+    ``text`` stands for all text in it, and ``pages`` is the number of different pages with it.
     """
 
     __slots__ = ("kids", "many", "maybe", "pages", "sign", "size", "text")
 
-    def __init__(self, sign, text=None, size=0, many=False, maybe=False, pages=(), kids=()):
+    def __init__(self, sign, text=None, size=0, many=False, maybe=False, pages=1, kids=()):
         self.pages = pages
         self.sign, self.text, self.size, self.many, self.maybe = sign, text, size, many, maybe
         self.kids = [Group(*k) for k in kids]
@@ -144,23 +144,26 @@ class Group:
             first, second = self.kids[-2 * n:-n], self.kids[-n:]
             if all(a.sign == b.sign for a, b in zip(first, second)):
                 for a, b in zip(first, second):
-                    a.join(b)
+                    a.join(b, max)
                     a.many = True
                 del self.kids[-n:]
                 return
 
-    def join(self, other: Group) -> None:
-        """Align with a node of the same signature: text that differs becomes a slot (None)."""
+    def join(self, other: Group, count: Callable[..., int] = operator.add) -> None:
+        """Align with a node of the same signature: text that differs becomes a slot (None).
+
+        ``count`` gives the pages with either node: their sum for nodes of different pages, and the
+        larger number for repeats in the same pages.
+        """
         self.text = self.text if self.text == other.text else None
         self.size += other.size
-        if self.pages != other.pages:
-            self.pages = sorted({*self.pages, *other.pages})[:SAMPLE]
+        self.pages = count(self.pages, other.pages)
         self.many |= other.many
         self.maybe |= other.maybe
         mine, theirs, self.kids = self.kids, other.kids, []
         for a, b in _aligned(mine, theirs):
             if a and b:
-                a.join(b)
+                a.join(b, count)
             else:
                 (a or b).maybe = True
             self.add(a or b)
@@ -207,8 +210,7 @@ def _has_node(tag: str, depth: int) -> bool:
 
 def page_wrapper(html: str) -> Group:
     """The wrapper of a single page, with its repeated groups folded."""
-    pages = [xxhash.xxh32_intdigest(html)]
-    stack = [Group("", pages=pages)]
+    stack = [Group("")]
     nodes: list[bool] = []  # whether each open element has its own
     said: list[str] = []
     starts = [0]  # texts before each open element
@@ -216,7 +218,7 @@ def page_wrapper(html: str) -> Group:
         if kind == "<":
             nodes.append(_has_node(value.split(" ")[0], len(stack) - 1))
             if nodes[-1]:
-                stack.append(Group(value, pages=pages))
+                stack.append(Group(value))
                 starts.append(len(said))
         elif kind == ">":
             if nodes.pop():
@@ -226,7 +228,7 @@ def page_wrapper(html: str) -> Group:
                 stack[-1].add(done)
         elif value.strip():
             said.append(value.strip())
-            stack[-1].add(Group("#text", _mark(said[-1:]), len(value), pages=pages))
+            stack[-1].add(Group("#text", _mark(said[-1:]), len(value)))
             stack[-1].size += len(value)
     stack[0].text = _mark(said)
     return stack[0]
@@ -238,19 +240,18 @@ def take_template_texts(wrapper: Group) -> list[str]:
     Such an element has the same text on all pages with it, which are most of the host's.  One that
     is an article or holds most of the text stays whole: there the pages are copies of each other.
     """
-    sample, found = set(wrapper.pages), []
+    found = []
 
     def take(node: Group, path: str) -> int:
         taken, kids = 0, []
         for kid in node.kids:
             tag, where, gone = kid.sign.split(" ")[0], f"{path}>{kid.sign}", 0
-            common = len(sample.intersection(kid.pages))
             if tag == "#text" or tag in _INLINE:
                 kids.append(kid)
             elif kid.text is None:
                 gone = take(kid, where)
                 kids.append(kid)
-            elif (kid.text and common >= LEAST_PAGES and common * 2 > len(sample)
+            elif (kid.text and kid.pages >= LEAST_PAGES and kid.pages * 2 > wrapper.pages
                   and kid.size * 2 <= wrapper.size and not _article_size(kid)):
                 found.append(f"{where}\t{kid.text}")
                 gone = kid.size
@@ -261,7 +262,7 @@ def take_template_texts(wrapper: Group) -> list[str]:
         node.size -= taken
         return taken
 
-    if wrapper.text is None and len(sample) >= LEAST_PAGES:
+    if wrapper.text is None and wrapper.pages >= LEAST_PAGES:
         take(wrapper, "")
     return sorted(set(found))
 
@@ -395,25 +396,40 @@ def extract_main_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str
                       html_col: str = "html") -> DataFrame:
     """``page_id``, ``url``, main ``text`` and its length ``n_chars`` for every page.
 
-    Wrappers are built from all pages of a host, first within each task and then across tasks, so
-    a host with very many pages is never gathered in one place.  Pages without a host share a
+    Wrappers are built from all different pages of a host, first within each part of the host and
+    then across parts, so a host with very many pages is never gathered in one place.  Copies of a
+    page meet in one part, or count in only one if they are very many.  Pages without a host share a
     wrapper.  A NULL or empty page has an empty text; every input row gives one output row.
     """
     pages = pages.select(
         F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
-        F.coalesce(F.lower(F.regexp_extract(url_col, r"^[^/]*//([^/?#:]+)", 1)), F.lit("")).alias("host"))
+        F.coalesce(F.lower(F.regexp_extract(url_col, r"^[^/]*//([^/?#:]+)", 1)), F.lit("")).alias("host"),
+        F.xxhash64(F.coalesce(html_col, F.lit(""))).alias("code"),
+        F.pmod(F.xxhash64(id_col, url_col), F.lit(HOST_PARTS)).cast("int").alias("place"))
+    copied = (pages.groupBy("host", "code").agg(F.count(F.lit(1)).alias("copies"), F.min("place").alias("counted_at"))
+              .where(F.col("copies") > MANY_COPIES).drop("copies"))
+    pages = pages.join(F.broadcast(copied), ["host", "code"], "left").select(
+        "page_id", "url", "html", "host", "code",
+        F.when(F.col("counted_at").isNull(), F.pmod("code", F.lit(HOST_PARTS)).cast("int"))
+        .otherwise(F.col("place")).alias("part"),
+        F.coalesce(F.col("place") == F.col("counted_at"), F.lit(True)).alias("counts"))
+    # learning and extraction both take all columns, so they share this shuffle
+    pages = pages.repartition("host", "part")
 
     def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[tuple[str, int]] = set()
         for frame in frames:
-            wrappers: dict[str, Group] = {}
-            for host, html in zip(frame["host"], frame["html"]):
+            wrappers: dict[tuple[str, int], Group] = {}
+            for host, part, code, html in frame.loc[frame["counts"], ["host", "part", "code", "html"]].itertuples(index=False):
+                if (host, code) in seen:
+                    continue
+                seen.add((host, code))
                 page = page_wrapper(html or "")
-                if host in wrappers:
-                    wrappers[host].join(page)
+                if (host, part) in wrappers:
+                    wrappers[host, part].join(page)
                 else:
-                    wrappers[host] = page
-            yield pd.DataFrame({"host": list(wrappers),
-                                "part": TaskContext.get().partitionId() % HOST_PARTS,
+                    wrappers[host, part] = page
+            yield pd.DataFrame({"host": [host for host, _ in wrappers], "part": [part for _, part in wrappers],
                                 "wrapper": [json.dumps(w.packed()) for w in wrappers.values()]})
 
     def united(parts: pd.DataFrame) -> Group:
@@ -431,7 +447,7 @@ def extract_main_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str
         return pd.DataFrame({"host": parts["host"][:1], "paths": [article_paths(whole)],
                              "held": [holders(whole)], "fixed": [fixed]})
 
-    parts = (pages.select("host", "html").mapInPandas(learn, "host string, part int, wrapper string")
+    parts = (pages.mapInPandas(learn, "host string, part int, wrapper string")
              .groupBy("host", "part").applyInPandas(unite_part, "host string, wrapper string"))
     paths = parts.groupBy("host").applyInPandas(unite, "host string, paths array<string>, held array<string>, fixed array<string>")
 
@@ -446,6 +462,5 @@ def extract_main_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str
     kind = pages.schema["page_id"].dataType.simpleString()
     # every part of a host gets its own copy of the wrapper, so a large host is read by many tasks
     paths = paths.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
-    pages = pages.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int"))
-    return (pages.join(paths, ["host", "part"], "left").select("page_id", "url", "html", "paths", "held", "fixed")
-            .mapInArrow(extract, f"page_id {kind}, url string, text string, n_chars bigint"))
+    return pages.join(paths, ["host", "part"], "left").mapInArrow(
+        extract, f"page_id {kind}, url string, text string, n_chars bigint")

@@ -85,6 +85,20 @@ def test_text_of_the_template_is_left_out(spark):
         i: whole for i in [*range(10, 15), 20]}
 
 
+def test_template_text_is_told_from_all_pages(spark):
+    # made-up pages: a line stands on some of them, and only its share of all different pages matters
+    post = "<html><body><div class=post><h1>Post {0}</h1><p>Day {0} was long and we walked far</p>{1}</div></body></html>"
+    line = "<div class=legal><p>All rights are with us</p></div>"
+    rows = [(f"{host} {i}", f"https://{host}{draw}.example/{i}", post.format(f"{i}{draw}", line if i < most else ""))
+            for host, most in (("few", 19), ("most", 21)) for draw in "abcdefgh" for i in range(40)]
+    rows += [("copy", "https://fewa.example/copy", rows[0][2])] * 60  # copies of a page count once
+    table = spark.createDataFrame(rows, "page_id string, url string, html string").repartition(5)
+    got = extract_main_text(table).collect()
+    assert len(got) == len(rows)
+    assert {r.page_id.split(" ")[0] for r in got if "All rights" in r.text} == {"few", "copy"}
+    assert sum("All rights" in r.text for r in got) == 8 * 19 + 60
+
+
 def test_names_inside_an_article_hide_no_text(spark):
     body = ("<div class='article-header'><h1 class=header>Title {0}</h1></div><p class='share-price'>Up {0}</p>"
             "<pre>x = {0} <span class='hljs-comment'># why</span></pre><section id='social-history'>Then {0}</section>"
